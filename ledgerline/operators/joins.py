@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension that is broadcast to every task. Above it the join falls back to a shuffle join.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
+
+    Meant for catalog tables such as plans or credit event kinds. The check reads at most ``max_rows + 1``
+    rows; a larger table is returned as is, so Spark plans an ordinary shuffle join for it instead.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -1,0 +1,28 @@
+"""Reference SQL: each report stated a second time, directly, as DuckDB SQL over the raw tables.
+
+The files sit beside the report code (``<report>.sql``). They are written in the plain form of the report's
+definition (joins as written, distinct counts, no pre-aggregation), so comparing the Spark job with them checks
+the rewrites made for scale. ``${as_of}`` and other ``${name}`` placeholders are filled in from arguments.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from pathlib import Path
+import re
+
+from ..config import DEFAULT_AS_OF
+
+SQL_DIR = Path(__file__).resolve().parent
+
+
+def available() -> list[str]:
+    """Names of the reports that have reference SQL."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+
+
+def reference_sql(name: str, as_of: dt.date | None = None, **params) -> str:
+    """The reference SQL of one report with its parameters filled in."""
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    values = {"as_of": (as_of or DEFAULT_AS_OF).isoformat(), **{k: str(v) for k, v in params.items()}}
+    return re.sub(r"\$\{(\w+)\}", lambda m: values[m.group(1)], text)
