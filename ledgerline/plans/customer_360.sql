@@ -1,0 +1,27 @@
+-- One profile row per billing customer id: segments, lifetime value, latest credit balance and videos.
+WITH seg AS (
+  SELECT customer_id, segment_plan_name, segment_customer_tenure, ltm_revenue, segment_geo_country,
+         row_number() OVER (PARTITION BY customer_id ORDER BY segment_plan_name, segment_customer_tenure,
+                            ltm_revenue, segment_geo_country) AS rn
+  FROM ${include:customer_segmentation} s
+),
+ltv AS (SELECT * FROM ${include:customer_lifetime_value} l),
+bal AS (
+  SELECT user_id, cumulative_balance,
+         row_number() OVER (PARTITION BY user_id ORDER BY month DESC) AS rn
+  FROM ${include:monthly_credit_balance} b
+  WHERE month < CAST(DATE '${as_of}' AS TIMESTAMP)
+),
+v AS (
+  SELECT CAST(user_id AS VARCHAR) AS user_id, count(DISTINCT id) AS videos
+  FROM videos WHERE timezone('UTC', created_at) < CAST(DATE '${as_of}' AS TIMESTAMP) GROUP BY 1
+)
+SELECT i.id AS customer_id, s.segment_plan_name, s.segment_customer_tenure, s.ltm_revenue, s.segment_geo_country,
+       coalesce(l.lifetime_value, 0.0) AS lifetime_value,
+       b.cumulative_balance AS latest_credit_balance,
+       CAST(coalesce(v.videos, 0) AS BIGINT) AS videos
+FROM (SELECT DISTINCT id FROM customers_view) i
+LEFT JOIN seg s ON s.customer_id = i.id AND s.rn = 1
+LEFT JOIN ltv l ON l.customer = i.id
+LEFT JOIN bal b ON b.user_id = i.id AND b.rn = 1
+LEFT JOIN v ON v.user_id = i.id

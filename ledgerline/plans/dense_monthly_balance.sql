@@ -1,0 +1,13 @@
+-- Every month of each user's span in the balance report, with the balance carried through empty months.
+WITH b AS (
+  SELECT user_id, year(month) * 12 + month(month) - 1 AS idx, net_change
+  FROM ${include:monthly_credit_balance} m
+),
+g AS (
+  SELECT user_id, unnest(generate_series(min(idx), max(idx))) AS idx FROM b GROUP BY user_id
+)
+SELECT g.user_id, make_date(CAST(g.idx // 12 AS INTEGER), CAST(g.idx % 12 + 1 AS INTEGER), 1) AS month,
+       coalesce(b.net_change, 0.0) AS net_change,
+       sum(coalesce(b.net_change, 0.0)) OVER (PARTITION BY g.user_id ORDER BY g.idx
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance
+FROM g LEFT JOIN b ON b.user_id = g.user_id AND b.idx = g.idx
