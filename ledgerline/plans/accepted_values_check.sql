@@ -1,0 +1,21 @@
+-- Values outside the accepted sets in the period type, lifecycle stage, tenure band and revenue tier columns.
+SELECT 'subscription_mrr_unified' AS model, 'period_type' AS column_name, period_type AS bad_value, CAST(count(*) AS BIGINT) AS rows
+FROM ${include:subscription_mrr_unified} u
+WHERE period_type IS NOT NULL AND period_type NOT IN ('monthly', 'annual') GROUP BY period_type
+UNION ALL
+SELECT 'customer_lifecycle_status', 'lifecycle_stage', lifecycle_stage, count(*)
+FROM ${include:customer_lifecycle_status} l
+WHERE lifecycle_stage IS NOT NULL AND lifecycle_stage NOT IN ('New', 'Active', 'Reactivated', 'Churned', 'Trial')
+GROUP BY lifecycle_stage
+UNION ALL
+SELECT 'customer_segmentation', 'segment_customer_tenure', segment_customer_tenure, count(*)
+FROM ${include:customer_segmentation} s
+WHERE segment_customer_tenure IS NOT NULL AND segment_customer_tenure NOT IN
+  ('No Paid Charges', '0-5 Months Tenure', '6-11 Months Tenure', '12-23 Months Tenure', '24+ Months Tenure')
+GROUP BY segment_customer_tenure
+UNION ALL
+SELECT 'customer_segmentation', 'segment_ltm_revenue_tier', segment_ltm_revenue_tier, count(*)
+FROM ${include:customer_segmentation} s2
+WHERE segment_ltm_revenue_tier IS NOT NULL AND segment_ltm_revenue_tier NOT IN
+  ('No LTM Revenue', 'LTM Revenue < $100', 'LTM Revenue $100-$499', 'LTM Revenue $500-$999', 'LTM Revenue $1000+')
+GROUP BY segment_ltm_revenue_tier
