@@ -37,3 +37,19 @@ def durable_dir(spark: SparkSession, *parts: str) -> str:
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgerline_state"
     return "/".join([root.rstrip("/"), *parts])
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint()`` has a reliable folder: the session's own, else ``durable_dir``."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = durable_dir(spark, "checkpoints")
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
+def source_key(source_dir: str) -> str:
+    """A short stable name for a source folder, so state kept for different sources never mixes."""
+    import hashlib
+    return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
