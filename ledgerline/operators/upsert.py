@@ -18,6 +18,7 @@ from .ranking import newest_version
 
 BUCKET = "_key_bucket"
 DEFAULT_BUCKETS = 64
+WRITERS_PER_BUCKET = 8
 
 
 def key_bucket(key: str, buckets: int) -> F.Column:
@@ -33,23 +34,30 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def merge_newest(batch: DataFrame, path: str, key: str = "id", order: tuple[str, ...] = ("updated_at", "received_at"),
-                 buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one batch of versions into the current-state table at ``path`` (rows with NULL key are left out)."""
+                 buckets: int = DEFAULT_BUCKETS, bucket_by: str | None = None) -> list[int]:
+    """Merge one batch of versions into the current-state table at ``path`` (rows with NULL key are left out).
+
+    Partitions are hash buckets of ``bucket_by`` (the key by default; it must not change between versions of a
+    key). Returns the buckets the batch touched.
+    """
     spark = batch.sparkSession
     columns = batch.columns
-    incoming = newest_version(batch, key, order).withColumn(BUCKET, key_bucket(key, buckets))
+    incoming = newest_version(batch, key, order).withColumn(BUCKET, key_bucket(bucket_by or key, buckets))
     try:
         existing = spark.read.parquet(path)
     except AnalysisException:
         existing = None
+    # At most ``buckets`` distinct values reach the driver.
+    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
     if existing is None:
         merged = incoming
     else:
-        # At most ``buckets`` distinct values reach the driver.
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
         current = existing.where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
         merged = newest_version(current.unionByName(incoming), key, order)
         ensure_checkpoint_dir(spark)
         merged = merged.checkpoint()
-    (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Each bucket is spread over a few writer tasks, so a bucket holding a very large key stays parallel.
+    spread = F.pmod(F.xxhash64(F.col(key), F.lit(1)), F.lit(WRITERS_PER_BUCKET))
+    (merged.repartition(F.col(BUCKET), spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
+    return touched

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from ..config import durable_dir, source_key
 from ..operators.upsert import merge_newest, read_current
 from ..session import configure
-from ..sources.raw import raw_schema, table_path
+from ..sources.raw import table_path
 from ..sources.sinks import write_table
 from ..sources.staging import StagedTables, stage
+from ..streaming.common import file_stream
 
 
 def upsert_batches(batches: list[DataFrame], path: str, key: str = "id") -> DataFrame:
@@ -70,14 +71,6 @@ def subscription_status_history_job(spark: SparkSession, source_dir: str) -> Dat
     return write_table(history, "subscription_status_history")
 
 
-def streamable_path(path: str) -> str:
-    """A path a file stream can watch: a folder as is; a single file as a glob that matches only that file."""
-    import os
-    if os.path.isfile(path):
-        return path[:-1] + f"[{path[-1]}]"
-    return path
-
-
 def load_ledger_incrementally(spark: SparkSession, ledger_path: str, target: str, checkpoint: str,
                               files_per_batch: int = 1) -> DataFrame:
     """Stage ledger files into ``target``, each ledger id once, resuming where a stopped run left off.
@@ -87,8 +80,7 @@ def load_ledger_incrementally(spark: SparkSession, ledger_path: str, target: str
     anti-joined against the ids already loaded and written to its own ``batch=<id>`` partition with overwrite,
     so a batch replayed after a stop rewrites its own partition instead of appending twice.
     """
-    raw = (spark.readStream.schema(raw_schema("credit_histories")).option("maxFilesPerTrigger", files_per_batch)
-           .parquet(streamable_path(ledger_path)))
+    raw = file_stream(spark, ledger_path, "credit_histories", files_per_batch)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         staged = stage(batch, "credit_histories")

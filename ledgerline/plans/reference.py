@@ -25,7 +25,8 @@ def reference_sql(name: str, as_of: dt.date | None = None, **params) -> str:
     """The reference SQL of one report with its parameters filled in."""
     text = (SQL_DIR / f"{name}.sql").read_text()
     # ``${include:_part}`` pulls in a shared part (a file whose name starts with an underscore) as a subquery.
-    text = re.sub(r"\$\{include:(\w+)\}", lambda m: "(\n" + (SQL_DIR / f"{m.group(1)}.sql").read_text() + ")",
-                  text)
+    pattern = r"\$\{include:(\w+)\}"
+    while re.search(pattern, text):
+        text = re.sub(pattern, lambda m: "(\n" + (SQL_DIR / f"{m.group(1)}.sql").read_text() + ")", text)
     values = {"as_of": (as_of or DEFAULT_AS_OF).isoformat(), **{k: str(v) for k, v in params.items()}}
     return re.sub(r"\$\{(\w+)\}", lambda m: values[m.group(1)], text)
