@@ -35,6 +35,13 @@ def div_round_half_away(num: Column | str, den: Column | str | int) -> Column:
     return F.when(den != 0, magnitude * F.signum(num).cast("long") * F.signum(den).cast("long"))
 
 
+def div_round_half_away_sql(num: str, den: str) -> str:
+    """SQL text of ``div_round_half_away`` over two SQL expressions (one parse instead of many column calls)."""
+    n, d = f"CAST({num} AS BIGINT)", f"CAST({den} AS BIGINT)"
+    return (f"CASE WHEN {d} != 0 THEN ((abs({n}) * 2 + abs({d})) div (abs({d}) * 2)) "
+            f"* CAST(signum({n}) AS BIGINT) * CAST(signum({d}) AS BIGINT) END")
+
+
 def ratio_pct(num: Column | str, den: Column | str, decimals: int) -> Column:
     """``num * 100 / den`` rounded half away from zero to ``decimals`` places, exact for integer inputs.
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import month_index, plan_key
+from ..functions.columns import int_div, month_from_index, month_index, plan_key
 from ..functions.periods import MONTH, billing_cycle, coverage_length
 from .joins import bounded_broadcast
 
@@ -70,7 +70,7 @@ def covered_periods(attributed: DataFrame, grain: str, first: int | None = None,
     covers nothing. ``first``/``last`` clip the expansion to a reporting window before exploding, so a long
     plan never produces rows outside it.
     """
-    start = F.col("month_idx") if grain == MONTH else F.floor(F.col("month_idx") / 12).cast("int")
+    start = F.col("month_idx") if grain == MONTH else int_div(F.col("month_idx"), F.lit(12))
     k = coverage_length("interval", "interval_count", grain)
     end = start + k - (0 if inclusive_end else 1)
     lo = start if first is None else F.greatest(start, F.lit(first))
@@ -108,6 +108,42 @@ def revenue_per_period(attributed: DataFrame, grain: str, first: int, before: in
         F.sum(F.when(F.col("billing_cycle") == "Annual", F.col("cents"))).alias("annual_cents"))
 
 
+def period_activity(attributed: DataFrame, grain: str, first: int, last: int,
+                    inclusive_end: bool = True) -> DataFrame:
+    """Subscribers and collected cents per period in ``[first, last]``, in one pass over the attributed charges.
+
+    Each attributed customer-month is expanded into the periods it covers (clipped to the window) plus its own
+    period, which carries its revenue even when the plan covers nothing (NULL or negative ``k``). Grouping by
+    period and customer gives each customer's cycle flags and cents, and a second grouping by period counts and
+    sums them, so the charge scan, the join to plan shapes and both aggregations are shared by subscribers and
+    revenue. Columns: ``period, monthly_subscribers, annual_subscribers, total_subscribers, monthly_cents,
+    annual_cents``.
+    """
+    start = F.col("month_idx") if grain == MONTH else int_div(F.col("month_idx"), F.lit(12))
+    k = coverage_length("interval", "interval_count", grain)
+    end = start + k - (0 if inclusive_end else 1)
+    covers = k.isNotNull() & (end >= start)
+    lo = F.greatest(start, F.lit(first))
+    hi = F.least(F.when(covers, end).otherwise(start), F.lit(last))
+    rows = attributed.select(
+        "customer", "billing_cycle", start.alias("own"), covers.alias("covers"),
+        (F.col("cents") * F.col("n")).alias("cents"),
+        F.explode(F.when(lo <= hi, F.sequence(lo.cast("int"), hi.cast("int")))).alias("period"))
+    cycle, own_period = F.col("billing_cycle"), F.col("period") == F.col("own")
+    per_customer = rows.groupBy("period", "customer").agg(
+        F.max(F.col("covers") & (cycle == "Monthly")).alias("is_monthly"),
+        F.max(F.col("covers") & (cycle == "Annual")).alias("is_annual"),
+        F.max("covers").alias("is_covered"),
+        F.sum(F.when(own_period & (cycle == "Monthly"), F.col("cents"))).alias("monthly_cents"),
+        F.sum(F.when(own_period & (cycle == "Annual"), F.col("cents"))).alias("annual_cents"))
+    return per_customer.groupBy("period").agg(
+        F.count_if(F.col("is_monthly")).alias("monthly_subscribers"),
+        F.count_if(F.col("is_annual")).alias("annual_subscribers"),
+        F.count_if(F.col("is_covered")).alias("total_subscribers"),
+        F.sum("monthly_cents").alias("monthly_cents"),
+        F.sum("annual_cents").alias("annual_cents"))
+
+
 def charge_coverage_months(charges: DataFrame, subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Every paid charge expanded into the months it covers under each of its customer's subscription plans.
 
@@ -123,7 +159,6 @@ def charge_coverage_months(charges: DataFrame, subscriptions: DataFrame, plans:
     joined = paid.join(pairs, "customer")
     k = coverage_length("interval", "interval_count", MONTH)
     span = F.when(k.isNotNull() & (k >= 0), F.sequence(F.col("month_idx"), (F.col("month_idx") + k).cast("int")))
-    from ..functions.columns import month_from_index
     return joined.select(
         "charge_id", "customer", billing_cycle("interval").alias("billing_cycle"),
         F.explode(span).alias("idx"), "amount_cents",

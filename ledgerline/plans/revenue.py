@@ -28,14 +28,11 @@ from pyspark.sql import functions as F
 
 from ..config import report_date
 from ..functions.columns import (
-    div_round_half_away, format_count, format_dollars, month_from_index, python_month_index,
+    div_round_half_away_sql, format_count, format_dollars, month_from_index, python_month_index,
     year_start_from_year,
 )
 from ..functions.periods import MONTH, YEAR, period_start
-from ..operators.attribution import (
-    attribute_charge_months, covered_periods, paid_charge_months, plan_shapes, revenue_per_period,
-    subscribers_per_period,
-)
+from ..operators.attribution import attribute_charge_months, paid_charge_months, period_activity, plan_shapes
 from ..session import configure
 from ..sources.sinks import write_table
 from ..sources.staging import StagedTables
@@ -74,33 +71,28 @@ def period_metrics(inputs: RevenueInputs, as_of: dt.date, grain: str, n: int) ->
     if since < inputs.since_month_index:
         raise ValueError("revenue inputs were built with a later lookback than requested")
     attributed = inputs.attributed.where(F.col("month_idx") >= since)
-    subscribers = subscribers_per_period(covered_periods(attributed, grain, first, current - 1))
-    revenue = revenue_per_period(attributed, grain, first, current)
+    # At most one row per spine period, so broadcasting it to the spine is bounded by ``n``.
+    activity = F.broadcast(period_activity(attributed, grain, first, current - 1))
     spark = attributed.sparkSession
-    spine = spark.range(first, current).select(F.col("id").cast("int").alias("period"))
-    joined = spine.join(subscribers, "period", "left").join(revenue, "period", "left")
-    ms = F.coalesce(F.col("monthly_subscribers"), F.lit(0)).cast("long")
-    as_ = F.coalesce(F.col("annual_subscribers"), F.lit(0)).cast("long")
-    ts = F.coalesce(F.col("total_subscribers"), F.lit(0)).cast("long")
-    mc = F.coalesce(F.col("monthly_cents"), F.lit(0)).cast("long")
-    ac = F.coalesce(F.col("annual_cents"), F.lit(0)).cast("long")
-
-    def arpu(cents, subs):
-        return F.when(subs > 0, div_round_half_away(cents, subs * 100)).otherwise(F.lit(0).cast("long"))
-
+    spine = spark.range(first, current, numPartitions=1).select(F.col("id").cast("int").alias("period"))
+    joined = spine.join(activity, "period", "left")
     start = month_from_index("period") if grain == MONTH else year_start_from_year("period")
-    return joined.select(
+    base = joined.select(
         start.alias("period_start"),
-        ms.alias("monthly_active_subscribers"),
-        as_.alias("annual_active_subscribers"),
-        ts.alias("total_active_subscribers"),
-        div_round_half_away(mc, 100).alias("monthly_revenue"),
-        div_round_half_away(ac, 100).alias("annual_revenue"),
-        div_round_half_away(mc + ac, 100).alias("total_revenue"),
-        arpu(mc, ms).alias("monthly_arpu"),
-        arpu(ac, as_).alias("annual_arpu"),
-        arpu(mc + ac, ts).alias("total_arpu"),
-        div_round_half_away(mc * 12 + ac, 100).alias("annual_recurring_revenue"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(a) for c, a in (
+            ("monthly_subscribers", "ms"), ("annual_subscribers", "ys"), ("total_subscribers", "ts"),
+            ("monthly_cents", "mc"), ("annual_cents", "yc"))])
+    dollars = lambda cents: div_round_half_away_sql(cents, "100")
+    arpu = lambda cents, subs: f"CASE WHEN {subs} > 0 THEN {div_round_half_away_sql(cents, f'{subs} * 100')} ELSE 0L END"
+    # One SQL projection: parsed once on the JVM rather than assembled from many column calls.
+    return base.selectExpr(
+        "period_start",
+        "ms AS monthly_active_subscribers", "ys AS annual_active_subscribers", "ts AS total_active_subscribers",
+        f"{dollars('mc')} AS monthly_revenue", f"{dollars('yc')} AS annual_revenue",
+        f"{dollars('mc + yc')} AS total_revenue",
+        f"{arpu('mc', 'ms')} AS monthly_arpu", f"{arpu('yc', 'ys')} AS annual_arpu",
+        f"{arpu('mc + yc', 'ts')} AS total_arpu",
+        f"{dollars('mc * 12 + yc')} AS annual_recurring_revenue",
     )
 
 
