@@ -56,13 +56,27 @@ def _first_month_index(as_of: dt.date, grain: str, n: int) -> int:
 
 
 class RevenueInputs:
-    """Charges attributed to plan shapes, built once and shared by every grain and lookback of one report."""
+    """Charges attributed to plan shapes, built once and shared by every grain and lookback of one report.
+
+    ``materialize`` writes the attribution as a table and reads it back, so several reports built in separate
+    jobs (the refresh builds three revenue reports and the lifecycle report) scan and shuffle the charges once.
+    """
 
     def __init__(self, charges: DataFrame, subscriptions: DataFrame, plans: DataFrame, since_month_index: int):
         self.since_month_index = since_month_index
         self.attributed = attribute_charge_months(
             paid_charge_months(charges, since_month_index), plan_shapes(subscriptions, plans))
 
+    def materialize(self, name: str = "revenue_attribution") -> "RevenueInputs":
+        self.attributed = write_table(self.attributed, name)
+        return self
+
+    @staticmethod
+    def earliest_month_index(as_of: dt.date, months: int = 24, years: int = 5) -> int:
+        """First month any of the revenue reports (and the 38-month lifecycle scan) reads."""
+        return min(_first_month_index(as_of, MONTH, months), _first_month_index(as_of, YEAR, years),
+                   _first_month_index(as_of, MONTH, 38))
+
 
 def period_metrics(inputs: RevenueInputs, as_of: dt.date, grain: str, n: int) -> DataFrame:
     """Numeric metrics per spine period: ``period_start`` and the nine metrics, plus cents for ARR."""
@@ -110,9 +124,10 @@ def format_metrics(df: DataFrame, columns=METRICS) -> DataFrame:
 
 
 def monthly_subscription_mrr(charges: DataFrame, subscriptions: DataFrame, plans: DataFrame, as_of: dt.date,
-                             months: int = 12, formatted: bool = True) -> DataFrame:
+                             months: int = 12, formatted: bool = True,
+                             inputs: RevenueInputs | None = None) -> DataFrame:
     """Subscribers, revenue and ARPU by billing cycle for each of the last ``months`` complete months."""
-    inputs = RevenueInputs(charges, subscriptions, plans, _first_month_index(as_of, MONTH, months))
+    inputs = inputs or RevenueInputs(charges, subscriptions, plans, _first_month_index(as_of, MONTH, months))
     df = period_metrics(inputs, as_of, MONTH, months).select(
         F.col("period_start").alias("month"), *METRICS)
     df = format_metrics(df) if formatted else df
@@ -120,9 +135,10 @@ def monthly_subscription_mrr(charges: DataFrame, subscriptions: DataFrame, plans
 
 
 def annual_subscription_mrr(charges: DataFrame, subscriptions: DataFrame, plans: DataFrame, as_of: dt.date,
-                            years: int = 5, formatted: bool = True) -> DataFrame:
+                            years: int = 5, formatted: bool = True,
+                            inputs: RevenueInputs | None = None) -> DataFrame:
     """Subscribers, revenue and ARPU by billing cycle for each of the last ``years`` complete years."""
-    inputs = RevenueInputs(charges, subscriptions, plans, _first_month_index(as_of, YEAR, years))
+    inputs = inputs or RevenueInputs(charges, subscriptions, plans, _first_month_index(as_of, YEAR, years))
     df = period_metrics(inputs, as_of, YEAR, years).select(F.col("period_start").alias("year"), *METRICS)
     df = format_metrics(df) if formatted else df
     return df.orderBy("year")
@@ -133,7 +149,8 @@ UNIFIED_COLUMNS = ("period_start", "period_type", "period_year", "period_month",
 
 
 def subscription_mrr_unified(charges: DataFrame, subscriptions: DataFrame, plans: DataFrame, as_of: dt.date,
-                             months: int = 24, years: int = 5, formatted: bool = True) -> DataFrame:
+                             months: int = 24, years: int = 5, formatted: bool = True,
+                             inputs: RevenueInputs | None = None) -> DataFrame:
     """Monthly rows (last ``months`` months) and annual rows (last ``years`` years) in one table.
 
     ``monthly_mrr`` is the total revenue on monthly rows and ``annual_recurring_revenue`` is
@@ -141,7 +158,7 @@ def subscription_mrr_unified(charges: DataFrame, subscriptions: DataFrame, plans
     attribution of the charges, so the charge scan and its shuffles run once.
     """
     since = min(_first_month_index(as_of, MONTH, months), _first_month_index(as_of, YEAR, years))
-    inputs = RevenueInputs(charges, subscriptions, plans, since)
+    inputs = inputs or RevenueInputs(charges, subscriptions, plans, since)
     monthly = period_metrics(inputs, as_of, MONTH, months).select(
         "period_start", F.lit("monthly").alias("period_type"),
         F.year("period_start").cast("long").alias("period_year"),

@@ -7,7 +7,6 @@ reporting date is 2024-07-15 and the customer has one monthly subscription.
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.functions.periods import plan_tier, tenure_band
 from ledgerline.plans import credits, customers, revenue
