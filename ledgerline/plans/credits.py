@@ -140,32 +140,27 @@ def service_credit_efficiency(usage: DataFrame, service_tables: dict[str, DataFr
                              "avg_credits_per_unit"))
 
 
-def user_credit_trend_dashboard(allocation: DataFrame, usage: DataFrame, balance: DataFrame, videos: DataFrame,
-                                subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+def user_credit_trend_dashboard(balance: DataFrame, videos: DataFrame, subscriptions: DataFrame,
+                                plans: DataFrame) -> DataFrame:
     """One wide row per user-month: tier, granted, spent, balance, video mix and next-month churn flag.
 
     Rows are the user-months of the allocation, balance, usage and video tables and of active subscriptions by
     period-end month; a user-month with several active subscriptions repeats once per subscription (and per
-    matching plan row). The four measures unique per user-month are unioned and aggregated once, then joined to
+    matching plan row). Every allocation and usage user-month is a balance user-month, and the balance report
+    carries the month's grants and spend, so the credit measures come from the balance report alone (one ledger
+    scan). Those and the video counts, each unique per user-month, are unioned and aggregated once, then joined to
     the subscriptions and cancellations, instead of a chain of full joins that would reshuffle at every step.
     """
     zero = F.lit(0.0)
-    parts = [
-        allocation.select("user_id", "month", F.col("credits_granted").alias("g"), zero.alias("s"),
-                          zero.alias("b"), *[F.lit(0).cast("long").alias(c) for c in ("t", "f", "r", "o")]),
-        usage.select("user_id", "month", zero.alias("g"), F.col("credits_spent").alias("s"), zero.alias("b"),
-                     *[F.lit(0).cast("long").alias(c) for c in ("t", "f", "r", "o")]),
-        balance.select("user_id", "month", zero.alias("g"), zero.alias("s"),
-                       F.col("cumulative_balance").alias("b"),
-                       *[F.lit(0).cast("long").alias(c) for c in ("t", "f", "r", "o")]),
-        video_mix(videos).select("user_id", "month", zero.alias("g"), zero.alias("s"), zero.alias("b"),
-                                 F.col("total_video_count").alias("t"), F.col("faceless_count").alias("f"),
-                                 F.col("real_clone_count").alias("r"), F.col("other_video_count").alias("o")),
-    ]
-    measures = parts[0]
-    for part in parts[1:]:
-        measures = measures.unionByName(part)
-    measures = measures.groupBy("user_id", "month").agg(
+    counts = ("t", "f", "r", "o")
+    credit_part = balance.select("user_id", "month", F.col("credits_granted").alias("g"),
+                                 F.col("credits_spent").alias("s"), F.col("cumulative_balance").alias("b"),
+                                 *[F.lit(0).cast("long").alias(c) for c in counts])
+    video_part = video_mix(videos).select(
+        "user_id", "month", zero.alias("g"), zero.alias("s"), zero.alias("b"),
+        F.col("total_video_count").alias("t"), F.col("faceless_count").alias("f"),
+        F.col("real_clone_count").alias("r"), F.col("other_video_count").alias("o"))
+    measures = credit_part.unionByName(video_part).groupBy("user_id", "month").agg(
         F.sum("g").alias("credits_granted"), F.sum("s").alias("credits_spent"),
         F.sum("b").alias("cumulative_balance"), F.sum("t").alias("total_video_count"),
         F.sum("f").alias("faceless_count"), F.sum("r").alias("real_clone_count"),
@@ -244,6 +239,5 @@ def service_credit_efficiency_job(spark: SparkSession, source_dir: str) -> DataF
 
 def user_credit_trend_dashboard_job(spark: SparkSession, source_dir: str) -> DataFrame:
     c = CreditInputs(spark, source_dir)
-    df = user_credit_trend_dashboard(c.allocation(), c.usage(), c.balance(), c.staged.videos,
-                                     c.staged.subscriptions, c.staged.plans)
+    df = user_credit_trend_dashboard(c.balance(), c.staged.videos, c.staged.subscriptions, c.staged.plans)
     return write_table(df, "user_credit_trend_dashboard")

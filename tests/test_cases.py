@@ -220,8 +220,6 @@ def test_report_plans_stay_in_the_jvm(spark, sf001):
                customers.customer_segmentation(s.customers_view, s.subscriptions, s.plans, s.charges_view,
                                                s.invoices_view, AS_OF),
                credits.user_credit_trend_dashboard(
-                   credits.monthly_credit_allocation(s.credit_histories, s.credit_events),
-                   credits.monthly_credit_usage(s.credit_histories, s.credit_events),
                    credits.monthly_credit_balance(s.credit_histories, s.credit_events), s.videos, s.subscriptions,
                    s.plans)):
         plan_text.append(df._jdf.queryExecution().executedPlan().toString())
