@@ -70,3 +70,17 @@ def test_video_counts_over_batches(spark, odd):
     assert_matches_sql(df, odd, reference_sql("stream_video_counts"))
     assert df.where(F.col("total") != F.col("faceless") + F.col("real_clone") + F.col("other")
                     + F.col("untyped")).count() == 0
+
+
+def test_alerts_resume_after_a_stop_with_late_files(spark, odd):
+    w = _locations()
+    df = spark.read.parquet(f"{odd}/credit_histories.parquet")
+    # The newest quarter of the ledger arrives first; older (late) rows and a re-delivered file come later.
+    cutoff = df.selectExpr("percentile_approx(created_at, 0.75)").first()[0]
+    newest, older = df.where(F.col("created_at") >= cutoff), df.where(F.col("created_at") < cutoff)
+    newest.coalesce(1).write.parquet(f"{w['inbox']}/a")
+    ledger.stream_low_balance_alerts(spark, w["inbox"], w["checkpoint"], w["state"], w["result"])
+    older.coalesce(1).write.parquet(f"{w['inbox']}/b")
+    newest.coalesce(1).write.parquet(f"{w['inbox']}/c")
+    again = ledger.stream_low_balance_alerts(spark, w["inbox"], w["checkpoint"], w["state"], w["result"])
+    assert_matches_sql(again, odd, reference_sql("stream_low_balance_alerts"))
