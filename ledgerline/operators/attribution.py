@@ -23,14 +23,19 @@ from pyspark.sql import functions as F
 from ..functions.columns import int_div, month_from_index, month_index, plan_key
 from ..functions.periods import MONTH, billing_cycle, coverage_length
 from .joins import bounded_broadcast
+from .ranking import primary_subscription_rows
 
 
-def plan_shapes(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+def plan_shapes(subscriptions: DataFrame, plans: DataFrame, primary_only: bool = False) -> DataFrame:
     """Per customer: each distinct plan shape among its subscription-plan pairs and how many pairs have it.
 
-    Columns: ``customer, interval, interval_count, billing_cycle, n``.
+    With ``primary_only`` only the customer's primary subscription counts, so revenue is no longer multiplied by
+    the number of subscriptions. Columns: ``customer, interval, interval_count, billing_cycle, n``.
     """
-    subs = subscriptions.where(F.col("customer").isNotNull()).select("customer", plan_key().alias("plan_key"))
+    if primary_only:
+        subs = primary_subscription_rows(subscriptions).select("customer", "plan_key")
+    else:
+        subs = subscriptions.where(F.col("customer").isNotNull()).select("customer", plan_key().alias("plan_key"))
     plan_rows = plans.where(F.col("stripe_id").isNotNull()).select(
         F.col("stripe_id").alias("plan_key"), "interval", "interval_count")
     return (subs.join(bounded_broadcast(plan_rows), "plan_key")

@@ -12,6 +12,9 @@ One computation at two grains (month, year) and a lookback of ``n`` complete per
    subscribers but not as revenue.
 5. ARPU is revenue over the matching subscriber count, 0 without subscribers.
 
+Options (keyword arguments of the report functions): ``inclusive_end=False`` makes a charge cover ``k`` periods
+instead of ``k + 1``, and ``primary_only=True`` attributes each charge to its customer's primary subscription only.
+
 "MRR" on monthly rows is the cash collected in the month (annual payments are not spread), and "ARR" on annual
 rows is twelve times the year's Monthly revenue plus its Annual revenue.
 
@@ -62,10 +65,12 @@ class RevenueInputs:
     jobs (the refresh builds three revenue reports and the lifecycle report) scan and shuffle the charges once.
     """
 
-    def __init__(self, charges: DataFrame, subscriptions: DataFrame, plans: DataFrame, since_month_index: int):
+    def __init__(self, charges: DataFrame, subscriptions: DataFrame, plans: DataFrame, since_month_index: int,
+                 inclusive_end: bool = True, primary_only: bool = False):
         self.since_month_index = since_month_index
+        self.inclusive_end = inclusive_end
         self.attributed = attribute_charge_months(
-            paid_charge_months(charges, since_month_index), plan_shapes(subscriptions, plans))
+            paid_charge_months(charges, since_month_index), plan_shapes(subscriptions, plans, primary_only))
 
     def materialize(self, name: str = "revenue_attribution") -> "RevenueInputs":
         self.attributed = write_table(self.attributed, name)
@@ -86,7 +91,7 @@ def period_metrics(inputs: RevenueInputs, as_of: dt.date, grain: str, n: int) ->
         raise ValueError("revenue inputs were built with a later lookback than requested")
     attributed = inputs.attributed.where(F.col("month_idx") >= since)
     # At most one row per spine period, so broadcasting it to the spine is bounded by ``n``.
-    activity = F.broadcast(period_activity(attributed, grain, first, current - 1))
+    activity = F.broadcast(period_activity(attributed, grain, first, current - 1, inputs.inclusive_end))
     spark = attributed.sparkSession
     spine = spark.range(first, current, numPartitions=1).select(F.col("id").cast("int").alias("period"))
     joined = spine.join(activity, "period", "left")
@@ -125,9 +130,10 @@ def format_metrics(df: DataFrame, columns=METRICS) -> DataFrame:
 
 def monthly_subscription_mrr(charges: DataFrame, subscriptions: DataFrame, plans: DataFrame, as_of: dt.date,
                              months: int = 12, formatted: bool = True,
-                             inputs: RevenueInputs | None = None) -> DataFrame:
+                             inputs: RevenueInputs | None = None, **options) -> DataFrame:
     """Subscribers, revenue and ARPU by billing cycle for each of the last ``months`` complete months."""
-    inputs = inputs or RevenueInputs(charges, subscriptions, plans, _first_month_index(as_of, MONTH, months))
+    inputs = inputs or RevenueInputs(charges, subscriptions, plans, _first_month_index(as_of, MONTH, months),
+                                     **options)
     df = period_metrics(inputs, as_of, MONTH, months).select(
         F.col("period_start").alias("month"), *METRICS)
     df = format_metrics(df) if formatted else df
@@ -136,9 +142,10 @@ def monthly_subscription_mrr(charges: DataFrame, subscriptions: DataFrame, plans
 
 def annual_subscription_mrr(charges: DataFrame, subscriptions: DataFrame, plans: DataFrame, as_of: dt.date,
                             years: int = 5, formatted: bool = True,
-                            inputs: RevenueInputs | None = None) -> DataFrame:
+                            inputs: RevenueInputs | None = None, **options) -> DataFrame:
     """Subscribers, revenue and ARPU by billing cycle for each of the last ``years`` complete years."""
-    inputs = inputs or RevenueInputs(charges, subscriptions, plans, _first_month_index(as_of, YEAR, years))
+    inputs = inputs or RevenueInputs(charges, subscriptions, plans, _first_month_index(as_of, YEAR, years),
+                                     **options)
     df = period_metrics(inputs, as_of, YEAR, years).select(F.col("period_start").alias("year"), *METRICS)
     df = format_metrics(df) if formatted else df
     return df.orderBy("year")
@@ -150,7 +157,7 @@ UNIFIED_COLUMNS = ("period_start", "period_type", "period_year", "period_month",
 
 def subscription_mrr_unified(charges: DataFrame, subscriptions: DataFrame, plans: DataFrame, as_of: dt.date,
                              months: int = 24, years: int = 5, formatted: bool = True,
-                             inputs: RevenueInputs | None = None) -> DataFrame:
+                             inputs: RevenueInputs | None = None, **options) -> DataFrame:
     """Monthly rows (last ``months`` months) and annual rows (last ``years`` years) in one table.
 
     ``monthly_mrr`` is the total revenue on monthly rows and ``annual_recurring_revenue`` is
@@ -158,7 +165,7 @@ def subscription_mrr_unified(charges: DataFrame, subscriptions: DataFrame, plans
     attribution of the charges, so the charge scan and its shuffles run once.
     """
     since = min(_first_month_index(as_of, MONTH, months), _first_month_index(as_of, YEAR, years))
-    inputs = inputs or RevenueInputs(charges, subscriptions, plans, since)
+    inputs = inputs or RevenueInputs(charges, subscriptions, plans, since, **options)
     monthly = period_metrics(inputs, as_of, MONTH, months).select(
         "period_start", F.lit("monthly").alias("period_type"),
         F.year("period_start").cast("long").alias("period_year"),

@@ -236,3 +236,13 @@ def test_scans_prune_columns_and_push_filters(spark, sf001):
     assert "ReadSchema: struct<amount_captured:bigint,customer:string,paid:boolean,created:timestamp>" in text or \
         "struct<customer:string,amount_captured:bigint,paid:boolean,created:timestamp>" in text
     assert "EqualTo(paid,true)" in text
+
+
+def test_options_end_exclusive_and_primary_only(spark):
+    charges = staged(spark, "charges_view", [charge("c1", ts(2024, 3, 10), 2000)])
+    subs = staged(spark, "subscriptions", [sub("c1", sid="s1"), sub("c1", sid="s2")])
+    rows = {r["month"]: r for r in revenue.monthly_subscription_mrr(
+        charges, subs, plans(spark), AS_OF, inclusive_end=False, primary_only=True).collect()}
+    assert rows[dt.date(2024, 3, 1)]["total_active_subscribers"] == "1"
+    assert rows[dt.date(2024, 4, 1)]["total_active_subscribers"] == "0"
+    assert rows[dt.date(2024, 3, 1)]["monthly_revenue"] == "$20"
