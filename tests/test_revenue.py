@@ -22,3 +22,20 @@ def test_matches_reference(spark, request, folder, name, job):
     source = request.getfixturevalue(folder)
     df = job(spark, source, AS_OF)
     assert_matches_sql(df, source, reference_sql(name, AS_OF))
+
+
+def test_annual_report_equals_unified_annual_rows(spark, sf001):
+    annual = revenue.annual_subscription_mrr_job(spark, sf001, AS_OF).collect()
+    unified = revenue.subscription_mrr_unified_job(spark, sf001, AS_OF).where("period_type = 'annual'").collect()
+    cols = [c for c in revenue.METRICS]
+    assert [(r["year"], *[r[c] for c in cols]) for r in annual] == \
+        [(r["period_start"], *[r[c] for c in cols]) for r in sorted(unified, key=lambda r: r["period_start"])]
+
+
+def test_monthly_revenue_equals_unified_last_twelve_months(spark, sf001):
+    monthly = {r["month"]: r for r in revenue.monthly_subscription_mrr_job(spark, sf001, AS_OF).collect()}
+    unified = {r["period_start"]: r for r in revenue.subscription_mrr_unified_job(spark, sf001, AS_OF)
+               .where("period_type = 'monthly'").collect()}
+    for month, row in monthly.items():
+        for c in ("monthly_revenue", "annual_revenue", "total_revenue"):
+            assert row[c] == unified[month][c]
