@@ -1,0 +1,120 @@
+-- Failure counts of the 56 declared not-null, unique and accepted-value checks on the six tested reports
+-- as of ${as_of}.
+WITH
+monthly_subscription_mrr AS (SELECT * FROM ${include:monthly_subscription_mrr} x),
+annual_subscription_mrr AS (SELECT * FROM ${include:annual_subscription_mrr} x),
+subscription_mrr_unified AS (SELECT * FROM ${include:subscription_mrr_unified} x),
+customer_churn_analysis AS (SELECT * FROM ${include:customer_churn_analysis} x),
+customer_lifecycle_status AS (SELECT * FROM ${include:customer_lifecycle_status} x),
+customer_segmentation AS (SELECT * FROM ${include:customer_segmentation} x)
+SELECT 'monthly_subscription_mrr' AS model, 'month' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "month" IS NULL) AS BIGINT) AS failures FROM monthly_subscription_mrr
+UNION ALL
+SELECT 'monthly_subscription_mrr' AS model, 'monthly_active_subscribers' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "monthly_active_subscribers" IS NULL) AS BIGINT) AS failures FROM monthly_subscription_mrr
+UNION ALL
+SELECT 'monthly_subscription_mrr' AS model, 'annual_active_subscribers' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "annual_active_subscribers" IS NULL) AS BIGINT) AS failures FROM monthly_subscription_mrr
+UNION ALL
+SELECT 'monthly_subscription_mrr' AS model, 'total_active_subscribers' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "total_active_subscribers" IS NULL) AS BIGINT) AS failures FROM monthly_subscription_mrr
+UNION ALL
+SELECT 'monthly_subscription_mrr' AS model, 'monthly_revenue' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "monthly_revenue" IS NULL) AS BIGINT) AS failures FROM monthly_subscription_mrr
+UNION ALL
+SELECT 'monthly_subscription_mrr' AS model, 'annual_revenue' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "annual_revenue" IS NULL) AS BIGINT) AS failures FROM monthly_subscription_mrr
+UNION ALL
+SELECT 'monthly_subscription_mrr' AS model, 'total_revenue' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "total_revenue" IS NULL) AS BIGINT) AS failures FROM monthly_subscription_mrr
+UNION ALL
+SELECT 'monthly_subscription_mrr', 'month', 'unique', (SELECT CAST(count(*) AS BIGINT) FROM (SELECT "month" FROM monthly_subscription_mrr WHERE "month" IS NOT NULL GROUP BY "month" HAVING count(*) > 1))
+UNION ALL
+SELECT 'annual_subscription_mrr' AS model, 'year' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "year" IS NULL) AS BIGINT) AS failures FROM annual_subscription_mrr
+UNION ALL
+SELECT 'annual_subscription_mrr' AS model, 'monthly_active_subscribers' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "monthly_active_subscribers" IS NULL) AS BIGINT) AS failures FROM annual_subscription_mrr
+UNION ALL
+SELECT 'annual_subscription_mrr' AS model, 'annual_active_subscribers' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "annual_active_subscribers" IS NULL) AS BIGINT) AS failures FROM annual_subscription_mrr
+UNION ALL
+SELECT 'annual_subscription_mrr' AS model, 'total_active_subscribers' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "total_active_subscribers" IS NULL) AS BIGINT) AS failures FROM annual_subscription_mrr
+UNION ALL
+SELECT 'annual_subscription_mrr' AS model, 'monthly_revenue' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "monthly_revenue" IS NULL) AS BIGINT) AS failures FROM annual_subscription_mrr
+UNION ALL
+SELECT 'annual_subscription_mrr' AS model, 'annual_revenue' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "annual_revenue" IS NULL) AS BIGINT) AS failures FROM annual_subscription_mrr
+UNION ALL
+SELECT 'annual_subscription_mrr' AS model, 'total_revenue' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "total_revenue" IS NULL) AS BIGINT) AS failures FROM annual_subscription_mrr
+UNION ALL
+SELECT 'annual_subscription_mrr' AS model, 'monthly_arpu' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "monthly_arpu" IS NULL) AS BIGINT) AS failures FROM annual_subscription_mrr
+UNION ALL
+SELECT 'annual_subscription_mrr' AS model, 'annual_arpu' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "annual_arpu" IS NULL) AS BIGINT) AS failures FROM annual_subscription_mrr
+UNION ALL
+SELECT 'annual_subscription_mrr' AS model, 'total_arpu' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "total_arpu" IS NULL) AS BIGINT) AS failures FROM annual_subscription_mrr
+UNION ALL
+SELECT 'annual_subscription_mrr', 'year', 'unique', (SELECT CAST(count(*) AS BIGINT) FROM (SELECT "year" FROM annual_subscription_mrr WHERE "year" IS NOT NULL GROUP BY "year" HAVING count(*) > 1))
+UNION ALL
+SELECT 'subscription_mrr_unified' AS model, 'period_start' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "period_start" IS NULL) AS BIGINT) AS failures FROM subscription_mrr_unified
+UNION ALL
+SELECT 'subscription_mrr_unified' AS model, 'period_type' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "period_type" IS NULL) AS BIGINT) AS failures FROM subscription_mrr_unified
+UNION ALL
+SELECT 'subscription_mrr_unified' AS model, 'period_year' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "period_year" IS NULL) AS BIGINT) AS failures FROM subscription_mrr_unified
+UNION ALL
+SELECT 'subscription_mrr_unified' AS model, 'monthly_active_subscribers' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "monthly_active_subscribers" IS NULL) AS BIGINT) AS failures FROM subscription_mrr_unified
+UNION ALL
+SELECT 'subscription_mrr_unified' AS model, 'annual_active_subscribers' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "annual_active_subscribers" IS NULL) AS BIGINT) AS failures FROM subscription_mrr_unified
+UNION ALL
+SELECT 'subscription_mrr_unified' AS model, 'total_active_subscribers' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "total_active_subscribers" IS NULL) AS BIGINT) AS failures FROM subscription_mrr_unified
+UNION ALL
+SELECT 'subscription_mrr_unified' AS model, 'monthly_revenue' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "monthly_revenue" IS NULL) AS BIGINT) AS failures FROM subscription_mrr_unified
+UNION ALL
+SELECT 'subscription_mrr_unified' AS model, 'annual_revenue' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "annual_revenue" IS NULL) AS BIGINT) AS failures FROM subscription_mrr_unified
+UNION ALL
+SELECT 'subscription_mrr_unified' AS model, 'total_revenue' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "total_revenue" IS NULL) AS BIGINT) AS failures FROM subscription_mrr_unified
+UNION ALL
+SELECT 'subscription_mrr_unified' AS model, 'monthly_arpu' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "monthly_arpu" IS NULL) AS BIGINT) AS failures FROM subscription_mrr_unified
+UNION ALL
+SELECT 'subscription_mrr_unified' AS model, 'annual_arpu' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "annual_arpu" IS NULL) AS BIGINT) AS failures FROM subscription_mrr_unified
+UNION ALL
+SELECT 'subscription_mrr_unified' AS model, 'total_arpu' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "total_arpu" IS NULL) AS BIGINT) AS failures FROM subscription_mrr_unified
+UNION ALL
+SELECT 'subscription_mrr_unified', 'period_type', 'accepted_values', (SELECT CAST(count(DISTINCT "period_type") AS BIGINT) FROM subscription_mrr_unified WHERE "period_type" IS NOT NULL AND "period_type" NOT IN ('monthly', 'annual'))
+UNION ALL
+SELECT 'customer_churn_analysis' AS model, 'churn_month' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "churn_month" IS NULL) AS BIGINT) AS failures FROM customer_churn_analysis
+UNION ALL
+SELECT 'customer_churn_analysis' AS model, 'churned_customers_count' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "churned_customers_count" IS NULL) AS BIGINT) AS failures FROM customer_churn_analysis
+UNION ALL
+SELECT 'customer_churn_analysis' AS model, 'total_churned_value' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "total_churned_value" IS NULL) AS BIGINT) AS failures FROM customer_churn_analysis
+UNION ALL
+SELECT 'customer_churn_analysis' AS model, 'avg_customer_value' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "avg_customer_value" IS NULL) AS BIGINT) AS failures FROM customer_churn_analysis
+UNION ALL
+SELECT 'customer_churn_analysis' AS model, 'payment_failure_churns' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "payment_failure_churns" IS NULL) AS BIGINT) AS failures FROM customer_churn_analysis
+UNION ALL
+SELECT 'customer_churn_analysis' AS model, 'voluntary_churns' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "voluntary_churns" IS NULL) AS BIGINT) AS failures FROM customer_churn_analysis
+UNION ALL
+SELECT 'customer_churn_analysis' AS model, 'payment_failure_churn_pct' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "payment_failure_churn_pct" IS NULL) AS BIGINT) AS failures FROM customer_churn_analysis
+UNION ALL
+SELECT 'customer_churn_analysis' AS model, 'voluntary_churn_pct' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "voluntary_churn_pct" IS NULL) AS BIGINT) AS failures FROM customer_churn_analysis
+UNION ALL
+SELECT 'customer_lifecycle_status' AS model, 'month_start' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "month_start" IS NULL) AS BIGINT) AS failures FROM customer_lifecycle_status
+UNION ALL
+SELECT 'customer_lifecycle_status' AS model, 'lifecycle_stage' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "lifecycle_stage" IS NULL) AS BIGINT) AS failures FROM customer_lifecycle_status
+UNION ALL
+SELECT 'customer_lifecycle_status' AS model, 'customer_count' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "customer_count" IS NULL) AS BIGINT) AS failures FROM customer_lifecycle_status
+UNION ALL
+SELECT 'customer_lifecycle_status', 'lifecycle_stage', 'accepted_values', (SELECT CAST(count(DISTINCT "lifecycle_stage") AS BIGINT) FROM customer_lifecycle_status WHERE "lifecycle_stage" IS NOT NULL AND "lifecycle_stage" NOT IN ('New', 'Active', 'Reactivated', 'Churned', 'Trial'))
+UNION ALL
+SELECT 'customer_segmentation' AS model, 'customer_id' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "customer_id" IS NULL) AS BIGINT) AS failures FROM customer_segmentation
+UNION ALL
+SELECT 'customer_segmentation' AS model, 'segment_plan_name' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "segment_plan_name" IS NULL) AS BIGINT) AS failures FROM customer_segmentation
+UNION ALL
+SELECT 'customer_segmentation' AS model, 'segment_billing_interval' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "segment_billing_interval" IS NULL) AS BIGINT) AS failures FROM customer_segmentation
+UNION ALL
+SELECT 'customer_segmentation' AS model, 'segment_current_subscription_status' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "segment_current_subscription_status" IS NULL) AS BIGINT) AS failures FROM customer_segmentation
+UNION ALL
+SELECT 'customer_segmentation' AS model, 'segment_customer_tenure' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "segment_customer_tenure" IS NULL) AS BIGINT) AS failures FROM customer_segmentation
+UNION ALL
+SELECT 'customer_segmentation' AS model, 'ltm_revenue' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "ltm_revenue" IS NULL) AS BIGINT) AS failures FROM customer_segmentation
+UNION ALL
+SELECT 'customer_segmentation' AS model, 'segment_ltm_revenue_tier' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "segment_ltm_revenue_tier" IS NULL) AS BIGINT) AS failures FROM customer_segmentation
+UNION ALL
+SELECT 'customer_segmentation' AS model, 'segment_geo_country' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "segment_geo_country" IS NULL) AS BIGINT) AS failures FROM customer_segmentation
+UNION ALL
+SELECT 'customer_segmentation' AS model, 'customer_created_at' AS column_name, 'not_null' AS check_name, CAST(count(*) FILTER (WHERE "customer_created_at" IS NULL) AS BIGINT) AS failures FROM customer_segmentation
+UNION ALL
+SELECT 'customer_segmentation', 'customer_id', 'unique', (SELECT CAST(count(*) AS BIGINT) FROM (SELECT "customer_id" FROM customer_segmentation WHERE "customer_id" IS NOT NULL GROUP BY "customer_id" HAVING count(*) > 1))
+UNION ALL
+SELECT 'customer_segmentation', 'segment_customer_tenure', 'accepted_values', (SELECT CAST(count(DISTINCT "segment_customer_tenure") AS BIGINT) FROM customer_segmentation WHERE "segment_customer_tenure" IS NOT NULL AND "segment_customer_tenure" NOT IN ('No Paid Charges', '0-5 Months Tenure', '6-11 Months Tenure', '12-23 Months Tenure', '24+ Months Tenure'))
+UNION ALL
+SELECT 'customer_segmentation', 'segment_ltm_revenue_tier', 'accepted_values', (SELECT CAST(count(DISTINCT "segment_ltm_revenue_tier") AS BIGINT) FROM customer_segmentation WHERE "segment_ltm_revenue_tier" IS NOT NULL AND "segment_ltm_revenue_tier" NOT IN ('No LTM Revenue', 'LTM Revenue < $100', 'LTM Revenue $100-$499', 'LTM Revenue $500-$999', 'LTM Revenue $1000+'))

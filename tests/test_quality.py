@@ -78,3 +78,8 @@ def test_checks_catch_planted_faults(spark):
     out = {(r["column_name"], r["check_name"]): r["failures"] for r in run_checks(
         df, TableChecks("t", not_null=("k",), unique=("k",), accepted={"label": ("x", "y")})).collect()}
     assert out == {("k", "not_null"): 1, ("k", "unique"): 1, ("label", "accepted_values"): 1}
+
+
+def test_mart_checks_match_reference(spark, odd):
+    df = quality.mart_quality_checks_job(spark, odd, AS_OF)
+    assert_matches_sql(df, odd, reference_sql("mart_quality_checks", AS_OF))
