@@ -1,9 +1,8 @@
 """Billing reports beyond the recurring-revenue marts: daily revenue, payment failures, cohorts, trials, status
 counts, revenue by plan tier, the customer profile and the dense credit balance.
 
-These are this library's own definitions: the project they reproduce advertises such reports without defining
-them. Where charge or subscription rows repeat as older versions, these reports read each record at its newest
-version (greatest ``updated_at``, then ``received_at``).
+These definitions are this library's own. Where charge or subscription rows repeat as older versions, these
+reports read each record at its newest version (greatest ``updated_at``, then ``received_at``).
 """
 
 from __future__ import annotations
