@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..config import report_date
 from ..functions.columns import div_round_half_away, ratio_pct
+from ..operators.ordering import sort_bounded
 from ..session import configure
 from ..sources.staging import StagedTables
 from .customers import TOTAL_LABEL, customer_churn_analysis
@@ -120,14 +121,15 @@ def yearly_summary(unified: DataFrame, since_year: int = YEARLY_SUMMARY_SINCE_YE
                  F.avg(F.when(monthly, F.col("monthly_mrr"))).alias("avg_monthly_mrr"),
                  F.max(F.when(annual, F.col("total_active_subscribers"))).alias("annual_subscribers"),
                  F.max(F.when(annual, F.col("annual_recurring_revenue"))).alias("annual_arr"))
-            .orderBy("period_year"))
+            .transform(lambda df: sort_bounded(df, "period_year")))
 
 
 def churn_trend(churn: DataFrame) -> DataFrame:
     """Monthly rows of the churn report (no total), newest first."""
     return churn.where(F.col("churn_month") != TOTAL_LABEL).select(
         "churn_month", "churned_customers_count", "total_churned_value", "avg_customer_value",
-        "payment_failure_churn_pct", "voluntary_churn_pct").orderBy(F.col("churn_month").desc())
+        "payment_failure_churn_pct", "voluntary_churn_pct").transform(
+        lambda df: sort_bounded(df, F.col("churn_month").desc()))
 
 
 def churn_reason_rates(churn: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ from ..functions.columns import (
 )
 from ..functions.periods import MONTH, YEAR, period_start
 from ..operators.attribution import attribute_charge_months, paid_charge_months, period_activity, plan_shapes
+from ..operators.ordering import sort_bounded
 from ..session import configure
 from ..sources.sinks import write_table
 from ..sources.staging import StagedTables
@@ -137,7 +138,7 @@ def monthly_subscription_mrr(charges: DataFrame, subscriptions: DataFrame, plans
     df = period_metrics(inputs, as_of, MONTH, months).select(
         F.col("period_start").alias("month"), *METRICS)
     df = format_metrics(df) if formatted else df
-    return df.orderBy("month")
+    return sort_bounded(df, "month")
 
 
 def annual_subscription_mrr(charges: DataFrame, subscriptions: DataFrame, plans: DataFrame, as_of: dt.date,
@@ -148,7 +149,7 @@ def annual_subscription_mrr(charges: DataFrame, subscriptions: DataFrame, plans:
                                      **options)
     df = period_metrics(inputs, as_of, YEAR, years).select(F.col("period_start").alias("year"), *METRICS)
     df = format_metrics(df) if formatted else df
-    return df.orderBy("year")
+    return sort_bounded(df, "year")
 
 
 UNIFIED_COLUMNS = ("period_start", "period_type", "period_year", "period_month", *METRICS, "monthly_mrr",
@@ -182,7 +183,7 @@ def subscription_mrr_unified(charges: DataFrame, subscriptions: DataFrame, plans
         "annual_recurring_revenue")
     df = monthly.unionByName(annual)
     df = format_metrics(df) if formatted else df
-    return df.orderBy("period_type", "period_start")
+    return sort_bounded(df, "period_type", "period_start")
 
 
 # Job entry points: read the raw tables of a source folder, build the report, replace its reporting table.
@@ -195,17 +196,17 @@ def _revenue_sources(spark: SparkSession, source_dir: str):
 
 def monthly_subscription_mrr_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     df = monthly_subscription_mrr(*_revenue_sources(spark, source_dir), report_date(spark, as_of))
-    return write_table(df, "monthly_subscription_mrr").orderBy("month")
+    return sort_bounded(write_table(df, "monthly_subscription_mrr"), "month")
 
 
 def annual_subscription_mrr_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     df = annual_subscription_mrr(*_revenue_sources(spark, source_dir), report_date(spark, as_of))
-    return write_table(df, "annual_subscription_mrr").orderBy("year")
+    return sort_bounded(write_table(df, "annual_subscription_mrr"), "year")
 
 
 def subscription_mrr_unified_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     df = subscription_mrr_unified(*_revenue_sources(spark, source_dir), report_date(spark, as_of))
-    return write_table(df, "subscription_mrr_unified").orderBy("period_type", "period_start")
+    return sort_bounded(write_table(df, "subscription_mrr_unified"), "period_type", "period_start")
 
 
 def unified_numeric(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
