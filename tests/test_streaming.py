@@ -84,3 +84,23 @@ def test_alerts_resume_after_a_stop_with_late_files(spark, odd):
     newest.coalesce(1).write.parquet(f"{w['inbox']}/c")
     again = ledger.stream_low_balance_alerts(spark, w["inbox"], w["checkpoint"], w["state"], w["result"])
     assert_matches_sql(again, odd, reference_sql("stream_low_balance_alerts"))
+
+
+def test_daily_revenue_survives_a_failure_mid_batch(spark, odd, monkeypatch):
+    w = _locations()
+    _split_into_files(spark, odd, "charges_view", w["inbox"])
+    calls = {"n": 0}
+    real = revenue.bucket_day_totals
+
+    def fail_on_second_batch(current):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("stopped for the test after the state merge")
+        return real(current)
+
+    monkeypatch.setattr(revenue, "bucket_day_totals", fail_on_second_batch)
+    with pytest.raises(Exception):
+        revenue.stream_daily_revenue(spark, w["inbox"], w["checkpoint"], w["state"], w["result"])
+    monkeypatch.setattr(revenue, "bucket_day_totals", real)
+    df = revenue.stream_daily_revenue(spark, w["inbox"], w["checkpoint"], w["state"], w["result"])
+    assert_matches_sql(df, odd, reference_sql("stream_daily_revenue"))
