@@ -246,3 +246,64 @@ def test_options_end_exclusive_and_primary_only(spark):
     assert rows[dt.date(2024, 3, 1)]["total_active_subscribers"] == "1"
     assert rows[dt.date(2024, 4, 1)]["total_active_subscribers"] == "0"
     assert rows[dt.date(2024, 3, 1)]["monthly_revenue"] == "$20"
+
+
+def test_lookback_filters_on_charge_date(spark):
+    charges = staged(spark, "charges_view", [charge("c1", ts(2023, 5, 10), 19000)])
+    subs = staged(spark, "subscriptions", [sub("c1", "plan_y")])
+    m1 = {r["month"]: r for r in revenue.monthly_subscription_mrr(charges, subs, plans(spark), AS_OF).collect()}
+    m3 = {r["period_start"]: r for r in revenue.subscription_mrr_unified(charges, subs, plans(spark), AS_OF)
+          .where("period_type = 'monthly'").collect()}
+    assert m1[dt.date(2023, 8, 1)]["total_active_subscribers"] == "0"
+    assert m3[dt.date(2023, 8, 1)]["total_active_subscribers"] == "1"
+
+
+def test_arr_is_twelve_times_a_year_of_monthly_revenue(spark):
+    charges = staged(spark, "charges_view", [charge("c1", ts(2023, m, 10), 1000) for m in range(1, 13)])
+    subs = staged(spark, "subscriptions", [sub("c1")])
+    row = [r for r in revenue.subscription_mrr_unified(charges, subs, plans(spark), AS_OF).collect()
+           if r["period_type"] == "annual" and r["period_year"] == 2023][0]
+    assert (row["monthly_revenue"], row["annual_recurring_revenue"]) == ("$120", "$1,440")
+
+
+def test_churn_value_is_summed_per_cancellation(spark):
+    charges = staged(spark, "charges_view", [charge("c1", ts(2023, 1, 10), 10000)])
+    subs = staged(spark, "subscriptions", [
+        sub("c1", sid=f"s{i}", status="canceled", canceled_at=ts(2024, 5, 3 + i),
+            cancellation_details='{"reason": "payment_failed"}') for i in range(2)])
+    rows = {r["churn_month"]: r for r in customers.customer_churn_analysis(charges, subs, AS_OF).collect()}
+    may = rows["2024-05"]
+    assert (may["churned_customers_count"], may["total_churned_value"], may["avg_customer_value"],
+            may["payment_failure_churns"], may["payment_failure_churn_pct"]) == (1, "$200", "$100", 1, 100.0)
+    assert rows["TOTAL"]["churned_customers_count"] == 1
+
+
+def test_first_reported_month_reads_reactivated(spark):
+    stages = lifecycle(spark, [charge("c1", ts(2021, 6, 10), 2000)], [sub("c1")])
+    assert {m: s for (m, s) in stages} == {dt.date(2021, 7, 1): "Reactivated", dt.date(2021, 8, 1): "Churned"}
+
+
+def test_dashboard_month_with_only_an_untyped_video(spark):
+    hist, events = ledger(spark, [("6", 100.0, "credit", ts(2024, 1, 5))])
+    videos = staged(spark, "videos", [{"id": "v1", "user_id": "u1", "type": None, "created_at": ts(2024, 2, 3)}])
+    bal = credits.monthly_credit_balance(hist, events)
+    rows = {r["month"].month: r for r in credits.user_credit_trend_dashboard(
+        bal, videos, staged(spark, "subscriptions", []), plans(spark)).collect()}
+    feb = rows[2]
+    assert (feb["cumulative_balance"], feb["total_video_count"], feb["faceless_count"], feb["real_clone_count"],
+            feb["other_video_count"]) == (0.0, 1, 0, 0, 0)
+    assert rows[1]["cumulative_balance"] == 100.0
+
+
+def test_allocation_tier_never_matches_usage_tier(spark):
+    hist, events = ledger(spark, [("6", 100.0, "credit", ts(2024, 1, 5)), ("1", -30.0, "debit", ts(2024, 1, 6))])
+    subs = staged(spark, "subscriptions", [sub("u1", current_period_start=ts(2024, 1, 2))])
+    out = credits.credit_allocation_vs_usage_by_plan(credits.monthly_credit_allocation(hist, events),
+                                                     credits.monthly_credit_usage(hist, events), subs,
+                                                     plans(spark)).collect()
+    assert [(r["plan_tier"], r["sum_credits_granted"], r["sum_credits_spent"], r["pct_credits_spent"])
+            for r in out] == [("Unknown", 100.0, 0.0, 0.0)]
+    tiered = credits.credit_allocation_vs_usage_by_plan(credits.monthly_credit_allocation(hist, events),
+                                                        credits.monthly_credit_usage(hist, events), subs,
+                                                        plans(spark), resolve_tier=True).collect()
+    assert [(r["plan_tier"], r["sum_credits_spent"], r["pct_credits_spent"]) for r in tiered] == [("Basic", 30.0, 30.0)]
