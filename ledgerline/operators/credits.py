@@ -56,6 +56,18 @@ def cancellation_months(subscriptions: DataFrame) -> DataFrame:
         F.col("customer").alias("user_id"), month_start_ts("canceled_at").alias("churn_month"))
 
 
+def next_month_churn(rows: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Left-join user-month rows (``user_id``, ``month`` timestamp) to cancellations in the following month.
+
+    Each matching cancellation makes its own row; ``next_month_churn_flag`` is never NULL.
+    """
+    churn = cancellation_months(subscriptions).select(
+        "user_id", F.add_months(F.col("churn_month"), -1).cast("timestamp").alias("month"),
+        F.lit(True).alias("_churn"))
+    return (rows.join(churn, ["user_id", "month"], "left")
+            .withColumn("next_month_churn_flag", F.coalesce(F.col("_churn"), F.lit(False))).drop("_churn"))
+
+
 def video_mix(videos: DataFrame) -> DataFrame:
     """Videos per user and UTC month by type: total, faceless, real_clone and other non-NULL types."""
     t = F.col("type")

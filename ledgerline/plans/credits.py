@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import month_diff, month_start, round_half_away
 from ..operators.credits import (
-    SERVICE_TABLES, active_plan_months, cancellation_months, is_grant, is_usage, ledger_with_event_kind,
+    SERVICE_TABLES, active_plan_months, is_grant, is_usage, ledger_with_event_kind, next_month_churn,
     service_unit_counts, video_mix,
 )
 from ..session import configure
@@ -100,17 +100,12 @@ def credit_churn_risk(balance: DataFrame, subscriptions: DataFrame, plans: DataF
     repeat a user-month, one row per match.
     """
     tiers = active_plan_months(subscriptions, plans, "current_period_end")
-    churn = cancellation_months(subscriptions).select(
-        "user_id", F.add_months(F.col("churn_month"), -1).cast("timestamp").alias("month"),
-        F.lit(True).alias("_churn"))
-    rows = (balance.select("user_id", "month", F.col("cumulative_balance").alias("end_of_month_balance"))
-            .join(tiers, ["user_id", "month"], "left")
-            .join(churn, ["user_id", "month"], "left"))
+    rows = next_month_churn(
+        balance.select("user_id", "month", F.col("cumulative_balance").alias("end_of_month_balance"))
+        .join(tiers, ["user_id", "month"], "left"), subscriptions)
     return rows.select(
         "user_id", F.to_date("month").alias("month"), "end_of_month_balance", "plan_tier",
-        (F.col("end_of_month_balance") < low_balance).alias("low_balance_flag"),
-        F.coalesce(F.col("_churn"), F.lit(False)).alias("next_month_churn_flag"),
-    )
+        (F.col("end_of_month_balance") < low_balance).alias("low_balance_flag"), "next_month_churn_flag")
 
 
 def first_paid_months(charges: DataFrame) -> DataFrame:
@@ -165,19 +160,15 @@ def user_credit_trend_dashboard(balance: DataFrame, videos: DataFrame, subscript
         F.sum("b").alias("cumulative_balance"), F.sum("t").alias("total_video_count"),
         F.sum("f").alias("faceless_count"), F.sum("r").alias("real_clone_count"),
         F.sum("o").alias("other_video_count"))
-    tiers = active_plan_months(subscriptions, plans, "current_period_end").withColumn("_sub", F.lit(True))
-    rows = measures.join(tiers, ["user_id", "month"], "full")
-    churn = cancellation_months(subscriptions).select(
-        "user_id", F.add_months(F.col("churn_month"), -1).cast("timestamp").alias("month"),
-        F.lit(True).alias("_churn"))
-    rows = rows.join(churn, ["user_id", "month"], "left")
+    tiers = active_plan_months(subscriptions, plans, "current_period_end")
+    rows = next_month_churn(measures.join(tiers, ["user_id", "month"], "full"), subscriptions)
     return rows.select(
         "user_id", "month", "plan_tier",
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("credits_granted", "credits_spent",
                                                              "cumulative_balance")],
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in (
             "total_video_count", "faceless_count", "real_clone_count", "other_video_count")],
-        F.coalesce(F.col("_churn"), F.lit(False)).alias("next_month_churn_flag"),
+        "next_month_churn_flag",
     )
 
 
