@@ -17,7 +17,7 @@ def test_churn_model_ranks_held_out_months(spark, sf001):
     assert scored.count() == scored.select("user_id", "month").distinct().count()
     assert scored.where((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
     months = list(scored.select(F.min("month"), F.max("month")).collect()[0])
-    assert months[0] >= dt.date(2024, 1, 1) and months[1] <= dt.date(2024, 6, 1)
+    assert months[0] >= dt.date(2024, 2, 1) and months[1] <= dt.date(2024, 6, 1)
     auc = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="label").evaluate(
         scored.withColumn("label", F.col("next_month_churn_flag").cast("double")))
     assert auc >= 0.6
