@@ -37,6 +37,19 @@ def daily_paid_revenue(charges: DataFrame) -> DataFrame:
             .withColumn("net_cents", F.col("gross_cents") - F.col("refunded_cents")))
 
 
+def monthly_refund_summary(charges: DataFrame) -> DataFrame:
+    """Per UTC month of the charge: paid charges, how many were refunded (fully or partly), the refund rate in
+    percent to 2 decimals, and captured and refunded cents, each charge at its newest version."""
+    paid = newest_version(charges).where(F.col("paid") == F.lit(True))
+    refunded = F.coalesce(F.col("amount_refunded"), F.lit(0)) > 0
+    return (paid.groupBy(month_start("created").alias("month"))
+            .agg(F.count(F.lit(1)).alias("paid_charges"), F.count_if(refunded).alias("refunded_charges"),
+                 F.sum("amount_captured").alias("captured_cents"), F.sum("amount_refunded").alias("refunded_cents"))
+            .select("month", "paid_charges", "refunded_charges",
+                    ratio_pct("refunded_charges", "paid_charges", 2).alias("refund_rate"),
+                    "captured_cents", "refunded_cents"))
+
+
 def payment_failure_summary(charges: DataFrame) -> DataFrame:
     """Monthly attempts, failures, failure rate and most common failure code, each charge at its newest version."""
     current = newest_version(charges).select(month_start("created").alias("month"), "paid", "failure_code")
@@ -180,6 +193,10 @@ def daily_paid_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_paid_revenue(_staged(spark, source_dir).charges_view)
 
 
+def monthly_refund_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monthly_refund_summary(_staged(spark, source_dir).charges_view)
+
+
 def payment_failure_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return payment_failure_summary(_staged(spark, source_dir).charges_view)
 
