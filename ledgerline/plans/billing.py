@@ -50,6 +50,33 @@ def monthly_refund_summary(charges: DataFrame) -> DataFrame:
                     "captured_cents", "refunded_cents"))
 
 
+RECOVERY_DAYS = 7
+
+
+def failed_payment_recovery(charges: DataFrame, days: int = RECOVERY_DAYS) -> DataFrame:
+    """Per UTC month of the failure: failed charges and how many the customer recovered with a paid charge after
+    the failure and within ``days`` days, with the recovery rate in percent to 2 decimals.
+
+    Failed charges are distinct ids at their newest version with ``paid`` false and a customer. Each failure is
+    expanded into the days of its recovery window and joined to paid charges on ``(customer, day)``, so a
+    customer with very many charges is split by day rather than landing on one task.
+    """
+    failed = newest_version(charges).where((F.col("paid") == F.lit(False)) & F.col("customer").isNotNull()).select(
+        F.col("id").alias("failed_id"), "customer", F.col("created").alias("failed_at"),
+        (F.col("created") + F.make_interval(days=F.lit(days))).alias("window_end"))
+    window_days = failed.select("failed_id", "customer", "failed_at", "window_end", F.explode(F.sequence(
+        utc_date("failed_at"), utc_date("window_end"))).alias("day"))
+    paid = charges.where((F.col("paid") == F.lit(True)) & F.col("customer").isNotNull()).select(
+        "customer", utc_date("created").alias("day"), "created")
+    recovered = (window_days.join(paid, ["customer", "day"])
+                 .where((F.col("created") > F.col("failed_at")) & (F.col("created") <= F.col("window_end")))
+                 .select("failed_id").distinct().withColumn("recovered", F.lit(True)))
+    rows = failed.join(recovered, "failed_id", "left")
+    return (rows.groupBy(month_start("failed_at").alias("month"))
+            .agg(F.count(F.lit(1)).alias("failed_charges"), F.count_if(F.col("recovered")).alias("recovered"))
+            .withColumn("recovery_pct", ratio_pct("recovered", "failed_charges", 2)))
+
+
 def payment_failure_summary(charges: DataFrame) -> DataFrame:
     """Monthly attempts, failures, failure rate and most common failure code, each charge at its newest version."""
     current = newest_version(charges).select(month_start("created").alias("month"), "paid", "failure_code")
@@ -193,6 +220,10 @@ def daily_paid_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_paid_revenue(_staged(spark, source_dir).charges_view)
 
 
+def failed_payment_recovery_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return failed_payment_recovery(_staged(spark, source_dir).charges_view)
+
+
 def monthly_refund_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly_refund_summary(_staged(spark, source_dir).charges_view)
 

@@ -15,6 +15,7 @@ JOBS = [
     ("daily_paid_revenue", billing.daily_paid_revenue_job),
     ("payment_failure_summary", billing.payment_failure_summary_job),
     ("monthly_refund_summary", billing.monthly_refund_summary_job),
+    ("failed_payment_recovery", billing.failed_payment_recovery_job),
     ("trial_conversion", billing.trial_conversion_job),
     ("subscription_status_counts", billing.subscription_status_counts_job),
     ("plan_tier_monthly_revenue", billing.plan_tier_monthly_revenue_job),
