@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 
 from ..config import report_date
 from ..functions.columns import (
-    month_from_index, month_index, month_start, plan_key, python_month_index, ratio_pct, utc_date,
+    add_months_py, month_from_index, month_index, month_start, plan_key, python_month_index, ratio_pct, utc_date,
 )
-from ..functions.periods import MONTH, period_start, plan_tier
+from ..functions.periods import MONTH, period_spine, period_start, plan_tier
+from ..operators.churn import churn_events
 from ..operators.joins import bounded_broadcast
 from ..operators.ranking import newest_version, primary_subscription
 from ..session import configure
 from ..sources.staging import StagedTables
 from .credits import monthly_credit_balance
 from .customers import customer_lifetime_value, customer_segmentation
+from .revenue import subscription_mrr_unified
 
 TRIAL_GRACE_DAYS = 7
 
@@ -51,6 +53,31 @@ def monthly_refund_summary(charges: DataFrame) -> DataFrame:
 
 
 RECOVERY_DAYS = 7
+CHURN_RATE_MONTHS = 12
+
+
+def monthly_churn_rate(charges: DataFrame, subscriptions: DataFrame, plans: DataFrame, as_of: dt.date,
+                       months: int = CHURN_RATE_MONTHS) -> DataFrame:
+    """Customer churn rate for each of the last ``months`` complete months.
+
+    Subscribers at the start of a month are the total active subscribers of the month before, as the unified
+    recurring-revenue report counts them (24-month lookback); churned customers are distinct customers with a
+    canceled subscription whose ``canceled_at`` falls in the month. The rate is churned * 100 / subscribers at
+    start, to 2 decimals, NULL without subscribers.
+    """
+    unified = subscription_mrr_unified(charges, subscriptions, plans, as_of, formatted=False)
+    starts = unified.where(F.col("period_type") == "monthly").select(
+        F.add_months("period_start", 1).alias("month"),
+        F.col("total_active_subscribers").alias("subscribers_at_start"))
+    m0 = period_start(as_of, MONTH)
+    churned = (churn_events(subscriptions, add_months_py(m0, -months), m0)
+               .groupBy(F.col("churn_month").alias("month")).agg(F.countDistinct("customer").alias("churned")))
+    spine = period_spine(charges.sparkSession, as_of, MONTH, months).select(F.col("period_start").alias("month"))
+    rows = spine.join(F.broadcast(starts), "month", "left").join(F.broadcast(churned), "month", "left")
+    return rows.select(
+        "month", F.coalesce("subscribers_at_start", F.lit(0)).cast("long").alias("subscribers_at_start"),
+        F.coalesce("churned", F.lit(0)).cast("long").alias("churned_customers"),
+        ratio_pct(F.coalesce("churned", F.lit(0)), "subscribers_at_start", 2).alias("churn_rate"))
 
 
 def failed_payment_recovery(charges: DataFrame, days: int = RECOVERY_DAYS) -> DataFrame:
@@ -220,6 +247,11 @@ def daily_paid_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_paid_revenue(_staged(spark, source_dir).charges_view)
 
 
+def monthly_churn_rate_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    s = _staged(spark, source_dir)
+    return monthly_churn_rate(s.charges_view, s.subscriptions, s.plans, report_date(spark, as_of))
+
+
 def failed_payment_recovery_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return failed_payment_recovery(_staged(spark, source_dir).charges_view)
 

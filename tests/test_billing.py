@@ -25,6 +25,7 @@ JOBS = [
 DATED = [
     ("cohort_retention", billing.cohort_retention_job),
     ("customer_360", billing.customer_360_job),
+    ("monthly_churn_rate", billing.monthly_churn_rate_job),
 ]
 
 
