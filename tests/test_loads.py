@@ -3,7 +3,6 @@
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.plans import loads
 from ledgerline.plans.reference import reference_sql
