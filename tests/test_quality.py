@@ -83,3 +83,29 @@ def test_checks_catch_planted_faults(spark):
 def test_mart_checks_match_reference(spark, odd):
     df = quality.mart_quality_checks_job(spark, odd, AS_OF)
     assert_matches_sql(df, odd, reference_sql("mart_quality_checks", AS_OF))
+
+
+def test_staging_specs_cover_every_table_and_column():
+    from ledgerline.sources.staging import STAGING_SPECS, staged_columns
+    assert len(STAGING_SPECS) == 38
+    assert sum(len(staged_columns(name)) for name in STAGING_SPECS) == 498
+    for name in STAGING_SPECS:
+        names = [c.name for c in staged_columns(name)]
+        assert len(names) == len(set(names)), name
+        assert {c.type for c in staged_columns(name)} <= {"string", "bigint", "double", "boolean", "timestamp"}
+
+
+def test_reserved_word_columns_are_read_by_name(spark):
+    from ledgerline.sources.staging import stage
+    # Made-up raw rows for the two tables whose raw columns are SQL keywords.
+    trackers = spark.createDataFrame([("1", "7", "videos", "5", "30")], "id string, user_id string, name string, "
+                                     "count string, limit string")
+    for c in ("trackable_type", "trackable_id", "created_at", "updated_at"):
+        trackers = trackers.withColumn(c, F.lit(None).cast("string"))
+    row = stage(trackers, "trackers").first()
+    assert (row["current_count"], row["tracker_limit"]) == (5, 30)
+    meta = spark.createDataFrame([("1", "video", "x", "color", "[1]")], "id string, type string, provider string, "
+                                 "key string, values string")
+    for c in ("created_at", "updated_at"):
+        meta = meta.withColumn(c, F.lit(None).cast("string"))
+    assert stage(meta, "metadata").first()["metadata_key"] == "color"
