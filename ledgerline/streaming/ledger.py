@@ -7,9 +7,11 @@ lateness.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..config import ensure_checkpoint_dir
 from ..operators.upsert import BUCKET, merge_newest
 from ..session import configure
 from .common import file_stream, job_locations, replace_result, run_to_completion, source_table
@@ -39,28 +41,35 @@ def stream_credit_balance(spark: SparkSession, ledger_path: str, checkpoint: str
     return spark.read.parquet(result)
 
 
-def running_balances(entries: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def running_balances(entries: DataFrame, keep: tuple[str, ...] = (), starts: DataFrame | None = None) -> DataFrame:
     """Running balance per user after each entry, in order of ``created_at`` then ``id``.
 
     Split by month so that one very large account is not sorted by a single task: month totals per user give each
     month's opening balance (a window over at most one row per month), then the running sum inside each
-    user-month adds it. Columns: ``user_id, id, created_at, amount, balance``.
+    user-month adds it. With ``starts`` (``user_id, from_month``) only those users' entries from that month on
+    are returned, while the opening balances still count every earlier entry. Columns: ``user_id, id,
+    created_at, amount, balance``.
     """
     rows = entries.select("user_id", "id", "created_at", "amount", *keep,
                           F.date_trunc("month", "created_at").alias("_month"))
+    if starts is not None:
+        rows = rows.join(starts, "user_id")
     months = rows.groupBy("user_id", "_month").agg(F.sum("amount").alias("_total"))
     before = Window.partitionBy("user_id").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
     opening = months.select("user_id", "_month", F.coalesce(F.sum("_total").over(before), F.lit(0.0)).alias("_open"))
     within = Window.partitionBy("user_id", "_month").orderBy("created_at", "id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
+    if starts is not None:
+        rows = rows.where(F.col("_month") >= F.col("from_month"))
     return (rows.join(opening, ["user_id", "_month"])
             .select("user_id", "id", "created_at", "amount", *keep,
                     (F.col("_open") + F.sum("amount").over(within)).alias("balance")))
 
 
-def low_balance_alerts(entries: DataFrame, threshold: float = LOW_BALANCE, keep: tuple[str, ...] = ()) -> DataFrame:
+def low_balance_alerts(entries: DataFrame, threshold: float = LOW_BALANCE, keep: tuple[str, ...] = (),
+                       starts: DataFrame | None = None) -> DataFrame:
     """Entries after which the running balance is below ``threshold`` while it was at least that before."""
-    bal = running_balances(entries, keep)
+    bal = running_balances(entries, keep, starts)
     crossed = (F.col("balance") < threshold) & ((F.col("balance") - F.col("amount")) >= threshold)
     return bal.where(crossed).select(F.col("user_id").cast("string").alias("user_id"),
                                      F.col("id").cast("string").alias("ledger_id"),
@@ -71,16 +80,30 @@ def stream_low_balance_alerts(spark: SparkSession, ledger_path: str, checkpoint:
                               files_per_batch: int = 1, threshold: float = LOW_BALANCE) -> DataFrame:
     """Raise low-balance alerts as ledger files arrive, placing late entries by ``created_at``.
 
-    Each batch is merged into an entry store bucketed by user (one row per ledger id). The alerts of the user
-    buckets the batch touched are recomputed from the store and replace those buckets of the alert table, so a
-    late entry can add or remove alerts, and a replayed batch rewrites the same buckets.
+    Each batch is merged into an entry store bucketed by user (one row per ledger id). For each user with entries
+    in the batch, alerts are recomputed from the month of that user's earliest new entry on (earlier alerts
+    cannot change); the touched buckets of the alert table are then replaced with the kept and recomputed alerts.
+    A late entry can add or remove alerts, and a replayed batch rewrites the same buckets.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         columns = batch.select("id", "user_id", "created_at", "amount", "updated_at")
         touched = merge_newest(columns, state, key="id", order=("updated_at",), bucket_by="user_id")
+        # Only users with entries in this batch can gain or lose alerts, and only from their earliest new month.
+        starts = columns.groupBy("user_id").agg(F.min(F.date_trunc("month", "created_at")).alias("from_month"))
         store = spark.read.parquet(state).where(F.col(BUCKET).isin(touched))
-        alerts = low_balance_alerts(store, threshold, keep=(BUCKET,))
+        fresh = low_balance_alerts(store, threshold, keep=(BUCKET,), starts=starts)
+        try:
+            previous = spark.read.schema(f"{ALERT_SCHEMA}, {BUCKET} int").parquet(result).where(
+                F.col(BUCKET).isin(touched))
+        except AnalysisException:
+            previous = spark.createDataFrame([], f"{ALERT_SCHEMA}, {BUCKET} int")
+        redone = starts.select(F.col("user_id").cast("string").alias("user_id"), "from_month")
+        kept = (previous.join(redone, "user_id", "left")
+                .where(F.col("from_month").isNull() | (F.col("alerted_at") < F.col("from_month")))
+                .drop("from_month"))
+        ensure_checkpoint_dir(spark)
+        alerts = kept.unionByName(fresh).checkpoint()
         (alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
          .parquet(result))
         # Touched buckets left without alerts lose their old ones: each gets an empty partition.
