@@ -307,3 +307,29 @@ def test_allocation_tier_never_matches_usage_tier(spark):
                                                         credits.monthly_credit_usage(hist, events), subs,
                                                         plans(spark), resolve_tier=True).collect()
     assert [(r["plan_tier"], r["sum_credits_spent"], r["pct_credits_spent"]) for r in tiered] == [("Basic", 30.0, 30.0)]
+
+
+def test_every_report_plan_avoids_python_and_pair_products(spark, sf001):
+    from ledgerline.plans import analyses, approx, billing
+    from ledgerline.sources.staging import StagedTables
+    s = StagedTables(spark, sf001)
+    c, sub, p, h, e = s.charges_view, s.subscriptions, s.plans, s.credit_histories, s.credit_events
+    alloc, usage, bal = (credits.monthly_credit_allocation(h, e), credits.monthly_credit_usage(h, e),
+                         credits.monthly_credit_balance(h, e))
+    unified = revenue.subscription_mrr_unified(c, sub, p, AS_OF, formatted=False)
+    frames = [
+        revenue.monthly_subscription_mrr(c, sub, p, AS_OF), revenue.annual_subscription_mrr(c, sub, p, AS_OF),
+        customers.customer_churn_analysis(c, sub, AS_OF), customers.customer_lifecycle_status(c, sub, p, AS_OF),
+        alloc, usage, bal, credits.credit_allocation_vs_usage_by_plan(alloc, usage, sub, p),
+        credits.credit_churn_risk(bal, sub, p), credits.credit_usage_by_tenure(usage, c),
+        credits.service_credit_efficiency(usage, {n: s[n] for n, _ in credits.SERVICE_TABLES}),
+        analyses.mrr_growth(unified), analyses.yearly_summary(unified), analyses.recent_performance(unified, AS_OF),
+        billing.cohort_retention(c, AS_OF), billing.trial_conversion(sub, c), billing.daily_paid_revenue(c),
+        billing.failed_payment_recovery(c), billing.dense_monthly_balance(bal),
+        billing.customer_360(s.customers_view, sub, p, c, s.invoices_view, h, e, s.videos, AS_OF),
+        approx.top_credit_spenders(usage), approx.approx_spend_percentiles(usage),
+    ]
+    for df in frames:
+        text = df._jdf.queryExecution().executedPlan().toString()
+        for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert node not in text, node
