@@ -333,3 +333,11 @@ def test_every_report_plan_avoids_python_and_pair_products(spark, sf001):
         text = df._jdf.queryExecution().executedPlan().toString()
         for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert node not in text, node
+
+
+def test_period_spines(spark):
+    from ledgerline.functions.periods import MONTH, YEAR, period_spine
+    months = [r[0] for r in period_spine(spark, AS_OF, MONTH, 12).collect()]
+    years = [r[0] for r in period_spine(spark, AS_OF, YEAR, 5).collect()]
+    assert months[0] == dt.date(2023, 7, 1) and months[-1] == dt.date(2024, 6, 1) and len(months) == 12
+    assert years == [dt.date(y, 1, 1) for y in range(2019, 2024)]
