@@ -1,0 +1,86 @@
+"""Byte-level BPE by word pieces: a text is cut by the tokenizer's split pattern and every distinct piece is encoded once.
+
+A byte-level BPE never merges across the pieces of its split pattern, so the ids of a text are the ids of its pieces
+in order. Words repeat, so a bounded per-process cache answers most of them.
+"""
+
+from __future__ import annotations
+
+import json
+from functools import lru_cache
+
+import regex
+from tokenizers import Tokenizer
+
+#: The public split pattern of byte-level BPE vocabularies, with white space as the Unicode property.
+SPLIT = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+)
+#: Distinct pieces kept per process before the cache starts anew.
+CACHED_PIECES = 400_000
+#: Longer pieces are encoded each time, so one odd text can't fill the memory.
+CACHED_CHARS = 64
+
+
+def read_tokenizer(path: str) -> bytes:
+    """The vocabulary file, read once where the job is built and sent to the tasks with their code."""
+    with open(path, "rb") as file:
+        data = file.read()
+    declared = json.loads(data)
+    split = declared.get("pre_tokenizer") or {}
+    plain = (
+        declared["model"]["type"] == "BPE"
+        and not declared["model"].get("ignore_merges")
+        and not declared.get("normalizer")
+        and split.get("type") == "ByteLevel"
+        and split.get("use_regex", True)
+        and not split.get("add_prefix_space")
+        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in declared["added_tokens"])
+    )
+    if not plain:
+        raise ValueError(f"{path} is no plain byte-level BPE vocabulary")
+    return data
+
+
+class PieceEncoder:
+    """Token ids of whole texts, equal to the library's own ``encode(text, add_special_tokens=False)``."""
+
+    def __init__(self, data: bytes) -> None:
+        self.tokenizer = Tokenizer.from_str(data.decode())
+        self.added = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.specials = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
+        self.known: dict[str, bytes] = {}
+
+    def segments(self, text: str) -> list[str]:
+        """The text between added tokens, and those tokens, in order."""
+        return [s for s in self.specials.split(text) if s] if self.specials else [text]
+
+    def ids(self, text: str) -> bytes:
+        """Little-endian unsigned 32-bit ids."""
+        return b"".join(
+            self.added[s].to_bytes(4, "little") if s in self.added else self._plain(SPLIT.findall(s))
+            for s in self.segments(text)
+        )
+
+    def _plain(self, pieces: list[str]) -> bytes:
+        try:
+            return b"".join(map(self.known.__getitem__, pieces))
+        except KeyError:
+            new = list({p for p in pieces if p not in self.known})
+        if len(self.known) > CACHED_PIECES:
+            self.known.clear()
+            new = list(set(pieces))
+        found = dict(zip(new, map(self._encode, new)))
+        joined = b"".join([found[p] if p in found else self.known[p] for p in pieces])
+        self.known.update((p, ids) for p, ids in found.items() if len(p) <= CACHED_CHARS)
+        return joined
+
+    def _encode(self, piece: str) -> bytes:
+        return b"".join(i.to_bytes(4, "little") for i in self.tokenizer.encode(piece, add_special_tokens=False).ids)
+
+
+@lru_cache(maxsize=1)
+def piece_encoder(data: bytes) -> PieceEncoder:
+    """One encoder per worker process and vocabulary."""
+    return PieceEncoder(data)

@@ -1,0 +1,165 @@
+"""Exact token counts at every prefix of a text, by dynamic programming over the prefixes of its word pieces.
+
+For byte-level BPE the encoding of a prefix ends in exactly one token ``t`` for which the encoding of the rest ends in a
+token that may stand before ``t``: encoding the two together gives the two again. So each prefix takes its count from a
+shorter one, and a text's table answers "how many tokens has text[:n]" and "how much fits in k tokens" by lookup.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
+import regex
+from pyspark.sql import DataFrame
+
+from ledgerline.llm.pieces import CACHED_CHARS, CACHED_PIECES, SPLIT, PieceEncoder, piece_encoder, read_tokenizer
+
+SPACES = regex.compile(r"\p{White_Space}{2,}")
+#: Contractions that the split pattern cuts apart while their last letter is missing.
+CONTRACTIONS = {"'re", "'ve", "'ll"}
+
+
+class PrefixCounter:
+    """Token counts of all prefixes of texts."""
+
+    def __init__(self, encoder: PieceEncoder) -> None:
+        self.encoder = encoder
+        self.vocab = encoder.tokenizer.get_vocab(with_added_tokens=False)
+        self.longest = max(map(len, self.vocab))
+        self.letters = _byte_letters()
+        self.alone: dict[str, bool] = {}
+        self.after: dict[tuple[str, str], bool] = {}
+        self.steps: dict[str, bytes] = {}
+
+    def _splits_into(self, *tokens: str) -> bool:
+        """Whether encoding the joined tokens gives them again."""
+        return [t.value for t in self.encoder.tokenizer.model.tokenize("".join(tokens))] == list(tokens)
+
+    def piece_counts(self, piece: str) -> list[int]:
+        """Counts after each character of one piece."""
+        shown = piece.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.letters)
+        last, counts = [""], [0]
+        for end in range(1, len(shown) + 1):
+            for start in range(max(0, end - self.longest), end):
+                token = shown[start:end]
+                if token not in self.vocab:
+                    continue
+                if start == 0:
+                    fits = self.alone.get(token)
+                    if fits is None:
+                        fits = self.alone[token] = self._splits_into(token)
+                else:
+                    pair = (last[start], token)
+                    fits = self.after.get(pair)
+                    if fits is None:
+                        fits = self.after[pair] = self._splits_into(*pair)
+                if fits:
+                    last.append(token)
+                    counts.append(counts[start] + 1)
+                    break
+            else:
+                raise ValueError(f"the vocabulary lacks a byte of {piece!r}")
+        if len(self.after) > 4 * CACHED_PIECES:
+            self.after.clear()
+        if piece in CONTRACTIONS:
+            counts[2] = 2
+        if len(shown) == len(piece):
+            return counts[1:]
+        ends = np.cumsum([len(c.encode("utf-8", "surrogatepass")) for c in piece])
+        return [counts[e] for e in ends]
+
+    def _piece_steps(self, piece: str) -> bytes:
+        return np.diff(np.array(self.piece_counts(piece), np.int32), prepend=0).astype("<i4").tobytes()
+
+    def _segment(self, text: str) -> np.ndarray:
+        """Counts after 0, 1, ... characters of a text without added tokens."""
+        pieces = SPLIT.findall(text)
+        if len(self.steps) > CACHED_PIECES:
+            self.steps.clear()
+        parts = []
+        for piece in pieces:
+            found = self.steps.get(piece)
+            if found is None:
+                found = self._piece_steps(piece)
+                if len(piece) <= CACHED_CHARS:
+                    self.steps[piece] = found
+            parts.append(found)
+        counts = np.zeros(len(text) + 1, np.int32)
+        np.cumsum(np.frombuffer(b"".join(parts), "<i4"), out=counts[1:])
+        for run in SPACES.finditer(text):  # white space at the end of a prefix is one piece, before a word it is two
+            start, end = run.span()
+            counts[start + 1 : end + 1] = counts[start] + np.array(self.piece_counts(run[0]), np.int32)
+        return counts
+
+    def counts(self, text: str) -> np.ndarray:
+        """Counts after 0, 1, ... characters: element n is the number of tokens of ``text[:n]``."""
+        segments = self.encoder.segments(text)
+        if len(segments) == 1 and segments[0] not in self.encoder.added:
+            return self._segment(text)
+        out, before = [np.zeros(1, np.int32)], ""
+        for segment in segments:
+            base = out[-1][-1]
+            if segment in self.encoder.added:  # a begun added token is plain text that continues the last piece
+                tail = (SPLIT.findall(before) or [""])[-1]
+                head = base - (self._segment(tail)[-1] if tail else 0)
+                begun = head + self._segment(tail + segment)[len(tail) + 1 :]
+                begun[-1] = base + 1
+                out.append(begun)
+                before = ""
+            else:
+                out.append(base + self._segment(segment)[1:])
+                before = segment
+        return np.concatenate(out)
+
+
+def _byte_letters() -> dict[int, str]:
+    """The printable letter that stands for each byte in a byte-level vocabulary."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in set(shown)]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+@lru_cache(maxsize=1)
+def _counter(data: bytes) -> PrefixCounter:
+    return PrefixCounter(piece_encoder(data))
+
+
+def prefix_token_counts(
+    docs: DataFrame, tokenizer_file: str, limit: int, *, id_col: str = "doc_id", text_col: str = "text",
+    keep_prefixes: bool = True,
+) -> DataFrame:
+    """One row per input row: the id, ``n_bytes``, ``n_tokens``, ``chars_in_limit`` and ``prefix_tokens``.
+
+    ``prefix_tokens[n]`` is the token count of the first n characters; ``chars_in_limit`` is the longest prefix of at
+    most ``limit`` tokens. ``keep_prefixes=False`` leaves the table in the task and returns its answers only. A null
+    text counts as empty: 0 tokens. Repeated rows give repeated results; other columns are not read.
+    """
+    data = read_tokenizer(tokenizer_file)
+    id_type = docs.schema[id_col].dataType.simpleString()
+    schema = f"`{id_col}` {id_type}, n_bytes long, n_tokens long, chars_in_limit long"
+    if keep_prefixes:
+        schema += ", prefix_tokens array<int>"
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = _counter(data)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                texts = [t or "" for t in part.column(1).to_pylist()]
+                answers, tables = [], []
+                for text in texts:
+                    counts = counter.counts(text)
+                    answers.append((len(text.encode()), int(counts[-1]), int(np.flatnonzero(counts <= limit)[-1])))
+                    if keep_prefixes:
+                        tables.append(counts)
+                columns = [part.column(0), *(pa.array(c, pa.int64()) for c in zip(*answers))]
+                names = [id_col, "n_bytes", "n_tokens", "chars_in_limit"]
+                if keep_prefixes:
+                    columns.append(pa.array(tables, pa.list_(pa.int32())))
+                    names.append("prefix_tokens")
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    return docs.select(id_col, text_col).mapInArrow(count, schema)
