@@ -1 +1,5 @@
-"""Operators that prepare text for training language models; nothing else in the library imports this package."""
+"""Operators that prepare text corpora for training language models.
+
+Nothing else in the library imports this package. Each module holds one operator with a general interface over
+DataFrames; ``reports`` applies them to a folder of corpus tables.
+"""
