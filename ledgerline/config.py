@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import SparkSession
 
-# Reporting date used by the job entry points when neither the caller nor the session
-# (conf key ``ledgerline.asOf``, ISO date) names one. Reports always take an explicit date so that a rerun
-# reproduces the same table; production callers should pass ``as_of`` or set the conf.
-DEFAULT_AS_OF = dt.date(2024, 7, 15)
-
 AS_OF_CONF = "ledgerline.asOf"
+AS_OF_VARIABLE = "LEDGERLINE_AS_OF"
 
 
 def report_date(spark: SparkSession, as_of: dt.date | str | None = None) -> dt.date:
-    """Resolve the reporting date: explicit argument, then session conf, then ``DEFAULT_AS_OF``."""
+    """Resolve the reporting date: explicit argument, session conf, environment variable, then today in UTC.
+
+    A rerun reproduces the same report only if one of the first three names the date.
+    """
+    if as_of is None:
+        as_of = spark.conf.get(AS_OF_CONF, None) or os.environ.get(AS_OF_VARIABLE)
     if as_of is None:
-        as_of = spark.conf.get(AS_OF_CONF, None) or DEFAULT_AS_OF
+        return dt.datetime.now(dt.timezone.utc).date()
     if isinstance(as_of, dt.datetime):
         return as_of.date()
     if isinstance(as_of, str):

@@ -34,14 +34,17 @@ def monthly_series(usage: DataFrame, level: str) -> DataFrame:
 
 def forecast_series(series: DataFrame, target_idx: int, window: int = WINDOW_MONTHS,
                     trend_weight: float = TREND_WEIGHT) -> DataFrame:
-    """Forecast for month ``target_idx`` from the ``window`` months before it."""
+    """Forecast for month ``target_idx`` from the ``window`` months before it, for every series with earlier usage.
+
+    A series without usage in those months is idle: its history has 0 months and its forecast is 0.
+    """
     lo = target_idx - window
-    hist = series.where((F.col("idx") >= lo) & (F.col("idx") < target_idx))
+    past = series.where(F.col("idx") < target_idx)
+    hist = past.where(F.col("idx") >= lo)
     first = hist.groupBy("series_key").agg(F.min("idx").alias("first_idx"))
     # x is months since the window start; missing months are zeros, which add nothing to the y sums.
     sums = hist.withColumn("x", (F.col("idx") - lo).cast("double")).groupBy("series_key").agg(
-        F.sum("spent").alias("sy"), F.sum(F.col("x") * F.col("spent")).alias("sxy"),
-        F.max(F.struct("idx", "spent")).alias("last"))
+        F.sum("spent").alias("sy"), F.sum(F.col("x") * F.col("spent")).alias("sxy"))
     joined = sums.join(first, "series_key")
     n = (F.lit(target_idx) - F.col("first_idx")).cast("double")
     x0 = (F.col("first_idx") - lo).cast("double")
@@ -54,9 +57,14 @@ def forecast_series(series: DataFrame, target_idx: int, window: int = WINDOW_MON
     intercept = mean - slope * sx / n
     trend = F.greatest(intercept + slope * F.lit(float(window)), F.lit(0.0))
     forecast = trend_weight * trend + (1 - trend_weight) * F.greatest(mean, F.lit(0.0))
-    return joined.select("series_key", n.cast("long").alias("history_months"), mean.alias("mean_spent"),
-                         slope.alias("monthly_trend"), F.col("last.spent").alias("last_spent"),
-                         forecast.alias("forecast_credits"))
+    active = joined.select("series_key", n.cast("long").alias("history_months"), mean.alias("mean_spent"),
+                           slope.alias("monthly_trend"), forecast.alias("forecast_credits"))
+    last = past.groupBy("series_key").agg(F.max(F.struct("idx", "spent")).alias("last"))
+    zero = F.lit(0.0)
+    return last.join(active, "series_key", "left").select(
+        "series_key", F.coalesce("history_months", F.lit(0)).cast("long").alias("history_months"),
+        F.coalesce("mean_spent", zero).alias("mean_spent"), F.coalesce("monthly_trend", zero).alias("monthly_trend"),
+        F.col("last.spent").alias("last_spent"), F.coalesce("forecast_credits", zero).alias("forecast_credits"))
 
 
 def credit_spend_forecast(usage: DataFrame, as_of: dt.date, window: int = WINDOW_MONTHS) -> DataFrame:

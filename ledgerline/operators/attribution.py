@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import int_div, month_from_index, month_index, plan_key
 from ..functions.periods import MONTH, billing_cycle, coverage_length
-from .joins import bounded_broadcast
 from .ranking import primary_subscription_rows
 
 
@@ -38,7 +37,7 @@ def plan_shapes(subscriptions: DataFrame, plans: DataFrame, primary_only: bool =
         subs = subscriptions.where(F.col("customer").isNotNull()).select("customer", plan_key().alias("plan_key"))
     plan_rows = plans.where(F.col("stripe_id").isNotNull()).select(
         F.col("stripe_id").alias("plan_key"), "interval", "interval_count")
-    return (subs.join(bounded_broadcast(plan_rows), "plan_key")
+    return (subs.join(plan_rows, "plan_key")
             .groupBy("customer", "interval", "interval_count")
             .agg(F.count(F.lit(1)).alias("n"))
             .withColumn("billing_cycle", billing_cycle("interval")))
@@ -160,7 +159,7 @@ def charge_coverage_months(charges: DataFrame, subscriptions: DataFrame, plans:
         F.col("amount_captured").alias("amount_cents"))
     subs = subscriptions.select("customer", plan_key().alias("plan_key"))
     plan_rows = plans.select(F.col("stripe_id").alias("plan_key"), "interval", "interval_count")
-    pairs = subs.join(bounded_broadcast(plan_rows), "plan_key")
+    pairs = subs.join(plan_rows, "plan_key")
     joined = paid.join(pairs, "customer")
     k = coverage_length("interval", "interval_count", MONTH)
     span = F.when(k.isNotNull() & (k >= 0), F.sequence(F.col("month_idx"), (F.col("month_idx") + k).cast("int")))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import month_start_ts, plan_key
 from ..functions.periods import plan_tier
-from .joins import bounded_broadcast
 
 USAGE = "usage"
 CREDIT = "credit"
@@ -23,7 +22,7 @@ def ledger_with_event_kind(histories: DataFrame, events: DataFrame) -> DataFrame
     Columns: ``user_id, month (timestamp), service_type, amount, entry_type, kind``.
     """
     kinds = events.select(F.col("credit_event_id"), F.col("event_type").alias("kind"))
-    return histories.join(bounded_broadcast(kinds), "credit_event_id").select(
+    return histories.join(kinds, "credit_event_id").select(
         "user_id", month_start_ts("created_at_ts").alias("month"), F.col("creditable_type").alias("service_type"),
         "amount", F.col("credit_history_event_type").alias("entry_type"), "kind")
 
@@ -47,7 +46,7 @@ def active_plan_months(subscriptions: DataFrame, plans: DataFrame, anchor: str)
     subs = subscriptions.where(F.col("status") == "active").select(
         F.col("customer").alias("user_id"), month_start_ts(anchor).alias("month"), plan_key().alias("plan_key"))
     tiers = plans.select(F.col("stripe_id").alias("plan_key"), plan_tier("interval", "amount").alias("plan_tier"))
-    return subs.join(bounded_broadcast(tiers), "plan_key", "left").select("user_id", "month", "plan_tier")
+    return subs.join(tiers, "plan_key", "left").select("user_id", "month", "plan_tier")
 
 
 def cancellation_months(subscriptions: DataFrame) -> DataFrame:

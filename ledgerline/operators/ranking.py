@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import plan_key
 from ..functions.periods import plan_tier
-from .joins import bounded_broadcast
 
 # Status priority when picking a customer's primary subscription (lower wins); any other status ranks last.
 PRIMARY_STATUS_ORDER = ("active", "trialing", "past_due")
@@ -72,7 +71,7 @@ def primary_subscription(subscriptions: DataFrame, plans: DataFrame) -> DataFram
         F.coalesce("nickname", "stripe_id").alias("plan_name"),
         F.col("interval").alias("billing_interval"),
         plan_tier("interval", "amount").alias("plan_tier"))
-    return primary_subscription_rows(subscriptions).join(bounded_broadcast(plan_rows), "plan_key", "left").select(
+    return primary_subscription_rows(subscriptions).join(plan_rows, "plan_key", "left").select(
         "customer", "subscription_id", "status", "plan_key", "plan_name", "billing_interval", "plan_tier")
 
 

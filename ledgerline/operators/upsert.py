@@ -18,7 +18,6 @@ from .ranking import newest_version
 
 BUCKET = "_key_bucket"
 DEFAULT_BUCKETS = 64
-WRITERS_PER_BUCKET = 8
 
 
 def key_bucket(key: str, buckets: int) -> F.Column:
@@ -56,8 +55,9 @@ def merge_newest(batch: DataFrame, path: str, key: str = "id", order: tuple[str,
         merged = newest_version(current.unionByName(incoming), key, order)
         ensure_checkpoint_dir(spark)
         merged = merged.checkpoint()
-    # Each bucket is spread over a few writer tasks, so a bucket holding a very large key stays parallel.
-    spread = F.pmod(F.xxhash64(F.col(key), F.lit(1)), F.lit(WRITERS_PER_BUCKET))
+    # As many writer tasks as the session's shuffles have, shared among the touched buckets.
+    writers = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // max(1, len(touched)))
+    spread = F.pmod(F.xxhash64(F.col(key), F.lit(1)), F.lit(writers))
     (merged.repartition(F.col(BUCKET), spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
     return touched

@@ -18,7 +18,6 @@ from ..functions.columns import (
 )
 from ..functions.periods import MONTH, period_spine, period_start, plan_tier
 from ..operators.churn import churn_events
-from ..operators.joins import bounded_broadcast
 from ..operators.ranking import newest_version, primary_subscription
 from ..session import configure
 from ..sources.staging import StagedTables
@@ -27,11 +26,14 @@ from .customers import customer_lifetime_value, customer_segmentation
 from .revenue import subscription_mrr_unified
 
 TRIAL_GRACE_DAYS = 7
+# Columns that order the versions of a record.
+VERSION = ("updated_at", "received_at")
 
 
 def daily_paid_revenue(charges: DataFrame) -> DataFrame:
     """Paid charges, gross, refunded and net cents per UTC day, each charge at its newest version."""
-    current = newest_version(charges).where(F.col("paid") == F.lit(True))
+    current = newest_version(charges.select("id", "amount_captured", "amount_refunded", "paid", "created", *VERSION))
+    current = current.where(F.col("paid") == F.lit(True))
     return (current.groupBy(utc_date("created").alias("day"))
             .agg(F.count(F.lit(1)).alias("paid_charges"),
                  F.sum("amount_captured").alias("gross_cents"),
@@ -42,7 +44,8 @@ def daily_paid_revenue(charges: DataFrame) -> DataFrame:
 def monthly_refund_summary(charges: DataFrame) -> DataFrame:
     """Per UTC month of the charge: paid charges, how many were refunded (fully or partly), the refund rate in
     percent to 2 decimals, and captured and refunded cents, each charge at its newest version."""
-    paid = newest_version(charges).where(F.col("paid") == F.lit(True))
+    paid = newest_version(charges.select("id", "amount_captured", "amount_refunded", "paid", "created", *VERSION))
+    paid = paid.where(F.col("paid") == F.lit(True))
     refunded = F.coalesce(F.col("amount_refunded"), F.lit(0)) > 0
     return (paid.groupBy(month_start("created").alias("month"))
             .agg(F.count(F.lit(1)).alias("paid_charges"), F.count_if(refunded).alias("refunded_charges"),
@@ -88,7 +91,8 @@ def failed_payment_recovery(charges: DataFrame, days: int = RECOVERY_DAYS) -> Da
     expanded into the days of its recovery window and joined to paid charges on ``(customer, day)``, so a
     customer with very many charges is split by day rather than landing on one task.
     """
-    failed = newest_version(charges).where((F.col("paid") == F.lit(False)) & F.col("customer").isNotNull()).select(
+    newest = newest_version(charges.select("id", "customer", "paid", "created", *VERSION))
+    failed = newest.where((F.col("paid") == F.lit(False)) & F.col("customer").isNotNull()).select(
         F.col("id").alias("failed_id"), "customer", F.col("created").alias("failed_at"),
         (F.col("created") + F.make_interval(days=F.lit(days))).alias("window_end"))
     window_days = failed.select("failed_id", "customer", "failed_at", "window_end", F.explode(F.sequence(
@@ -106,7 +110,8 @@ def failed_payment_recovery(charges: DataFrame, days: int = RECOVERY_DAYS) -> Da
 
 def payment_failure_summary(charges: DataFrame) -> DataFrame:
     """Monthly attempts, failures, failure rate and most common failure code, each charge at its newest version."""
-    current = newest_version(charges).select(month_start("created").alias("month"), "paid", "failure_code")
+    current = newest_version(charges.select("id", "paid", "failure_code", "created", *VERSION)).select(
+        month_start("created").alias("month"), "paid", "failure_code")
     totals = current.groupBy("month").agg(
         F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("paid") == F.lit(False)).alias("failed"))
     codes = (current.where((F.col("paid") == F.lit(False)) & F.col("failure_code").isNotNull())
@@ -155,7 +160,7 @@ def trial_conversion(subscriptions: DataFrame, charges: DataFrame, grace_days: i
     ``trial_end + grace_days``. Trials are expanded into the days they span and joined to paid charges on
     ``(customer, day)``, so a customer with very many charges is split by day instead of landing on one task.
     """
-    current = newest_version(subscriptions)
+    current = newest_version(subscriptions.select("id", "customer", "trial_start", "trial_end", *VERSION))
     trials = current.where(F.col("trial_start").isNotNull() & F.col("trial_end").isNotNull()
                            & (F.col("trial_start") < F.col("trial_end"))).select(
         F.col("id").alias("trial_id"), "customer", "trial_start",
@@ -175,9 +180,10 @@ def trial_conversion(subscriptions: DataFrame, charges: DataFrame, grace_days: i
 
 def subscription_status_counts(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Current subscriptions and customers per status and plan tier (``Unmatched`` without a plan)."""
-    current = newest_version(subscriptions).select("id", "customer", "status", plan_key().alias("plan_key"))
+    current = newest_version(subscriptions.select("id", "customer", "status", "plan_data", *VERSION)).select(
+        "id", "customer", "status", plan_key().alias("plan_key"))
     tiers = plans.select(F.col("stripe_id").alias("plan_key"), plan_tier("interval", "amount").alias("plan_tier"))
-    rows = current.join(bounded_broadcast(tiers), "plan_key", "left").withColumn(
+    rows = current.join(tiers, "plan_key", "left").withColumn(
         "plan_tier", F.coalesce("plan_tier", F.lit("Unmatched")))
     return rows.groupBy("status", "plan_tier").agg(F.countDistinct("id").alias("subscriptions"),
                                                    F.countDistinct("customer").alias("customers"))

@@ -72,7 +72,7 @@ def subscription_status_history_job(spark: SparkSession, source_dir: str) -> Dat
 
 
 def load_ledger_incrementally(spark: SparkSession, ledger_path: str, target: str, checkpoint: str,
-                              files_per_batch: int = 1) -> DataFrame:
+                              files_per_batch: int | None = None) -> DataFrame:
     """Stage ledger files into ``target``, each ledger id once, resuming where a stopped run left off.
 
     A file stream over the ledger folder with an ``availableNow`` trigger processes each file exactly once; the

@@ -38,7 +38,7 @@ from ..functions.periods import MONTH, YEAR, period_start
 from ..operators.attribution import attribute_charge_months, paid_charge_months, period_activity, plan_shapes
 from ..operators.ordering import sort_bounded
 from ..session import configure
-from ..sources.sinks import write_table
+from ..sources.sinks import write_table, write_working
 from ..sources.staging import StagedTables
 
 COUNT_METRICS = ("monthly_active_subscribers", "annual_active_subscribers", "total_active_subscribers")
@@ -62,7 +62,7 @@ def _first_month_index(as_of: dt.date, grain: str, n: int) -> int:
 class RevenueInputs:
     """Charges attributed to plan shapes, built once and shared by every grain and lookback of one report.
 
-    ``materialize`` writes the attribution as a table and reads it back, so several reports built in separate
+    ``materialize`` writes the attribution to a working table and reads it back, so several reports built in separate
     jobs (the refresh builds three revenue reports and the lifecycle report) scan and shuffle the charges once.
     """
 
@@ -73,8 +73,8 @@ class RevenueInputs:
         self.attributed = attribute_charge_months(
             paid_charge_months(charges, since_month_index), plan_shapes(subscriptions, plans, primary_only))
 
-    def materialize(self, name: str = "revenue_attribution") -> "RevenueInputs":
-        self.attributed = write_table(self.attributed, name)
+    def materialize(self) -> "RevenueInputs":
+        self.attributed = write_working(self.attributed, "revenue-attribution")
         return self
 
     @staticmethod

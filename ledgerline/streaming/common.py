@@ -17,13 +17,15 @@ def streamable_path(path: str) -> str:
     return path
 
 
-def file_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files of one raw table, in file order, ``files_per_batch`` files per micro-batch.
+def file_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files of one raw table, in file order.
 
-    Files in sub-folders of ``path`` are picked up too.
+    A micro-batch takes all files that are there, or ``files_per_batch`` of them if given. Files in sub-folders of ``path`` are picked up too.
     """
-    return (spark.readStream.schema(raw_schema(table)).option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true").parquet(streamable_path(path)))
+    reader = spark.readStream.schema(raw_schema(table)).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(streamable_path(path))
 
 
 def job_locations(spark: SparkSession, source_dir: str, job: str) -> dict[str, str]:

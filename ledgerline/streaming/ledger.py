@@ -31,7 +31,7 @@ def balance_aggregates(entries: DataFrame) -> DataFrame:
 
 
 def stream_credit_balance(spark: SparkSession, ledger_path: str, checkpoint: str, result: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int | None = None) -> DataFrame:
     """Keep each user's granted, spent and balance current as ledger files arrive; returns the result table."""
     entries = file_stream(spark, ledger_path, "credit_histories", files_per_batch).dropDuplicates(["id"])
     query = (balance_aggregates(entries).writeStream.outputMode("complete")
@@ -77,7 +77,7 @@ def low_balance_alerts(entries: DataFrame, threshold: float = LOW_BALANCE, keep:
 
 
 def stream_low_balance_alerts(spark: SparkSession, ledger_path: str, checkpoint: str, state: str, result: str,
-                              files_per_batch: int = 1, threshold: float = LOW_BALANCE) -> DataFrame:
+                              files_per_batch: int | None = None, threshold: float = LOW_BALANCE) -> DataFrame:
     """Raise low-balance alerts as ledger files arrive, placing late entries by ``created_at``.
 
     Each batch is merged into an entry store bucketed by user (one row per ledger id). For each user with entries

@@ -24,7 +24,7 @@ def bucket_day_totals(current: DataFrame) -> DataFrame:
 
 
 def stream_daily_revenue(spark: SparkSession, charges_path: str, checkpoint: str, state: str, result: str,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Maintain daily paid revenue as charge files arrive.
 
     Each batch is merged into the current-state charges table (newest version per id, bucketed by id). Only the

@@ -21,7 +21,7 @@ def video_counts(videos: DataFrame) -> DataFrame:
 
 
 def stream_video_counts(spark: SparkSession, videos_path: str, checkpoint: str, result: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Keep per-user monthly video counts current as video files arrive; each video id counts once."""
     videos = file_stream(spark, videos_path, "videos", files_per_batch).dropDuplicates(["id"])
     query = (video_counts(videos).writeStream.outputMode("complete").foreachBatch(replace_result(result))

@@ -26,6 +26,7 @@ def spark():
     session = local_session(cores=4, shuffle_partitions=4, app_name="ledgerline-tests", extra_conf={
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
         "spark.checkpoint.dir": f"{scratch}/checkpoints",
+        "ledgerline.asOf": "2024-07-15",
     })
     session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")

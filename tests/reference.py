@@ -1,6 +1,6 @@
 """Reference SQL: each report stated a second time, directly, as DuckDB SQL over the raw tables.
 
-The files sit beside the report code (``<report>.sql``). They are written in the plain form of the report's
+The files sit beside the report code (``ledgerline/plans/<report>.sql``). They are written in the plain form of the report's
 definition (joins as written, distinct counts, no pre-aggregation), so comparing the Spark job with them checks
 the rewrites made for scale. ``${as_of}`` and other ``${name}`` placeholders are filled in from arguments.
 """
@@ -11,14 +11,10 @@ import datetime as dt
 from pathlib import Path
 import re
 
-from ..config import DEFAULT_AS_OF
+from ledgerline import plans
 
-SQL_DIR = Path(__file__).resolve().parent
-
-
-def available() -> list[str]:
-    """Names of the reports that have reference SQL."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
+SQL_DIR = Path(plans.__file__).resolve().parent
+AS_OF = dt.date(2024, 7, 15)
 
 
 def reference_sql(name: str, as_of: dt.date | None = None, **params) -> str:
@@ -28,5 +24,5 @@ def reference_sql(name: str, as_of: dt.date | None = None, **params) -> str:
     pattern = r"\$\{include:(\w+)\}"
     while re.search(pattern, text):
         text = re.sub(pattern, lambda m: "(\n" + (SQL_DIR / f"{m.group(1)}.sql").read_text() + ")", text)
-    values = {"as_of": (as_of or DEFAULT_AS_OF).isoformat(), **{k: str(v) for k, v in params.items()}}
+    values = {"as_of": (as_of or AS_OF).isoformat(), **{k: str(v) for k, v in params.items()}}
     return re.sub(r"\$\{(\w+)\}", lambda m: values[m.group(1)], text)

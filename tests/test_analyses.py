@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from ledgerline.plans import analyses
-from ledgerline.plans.reference import reference_sql
+from .reference import reference_sql
 
 from .conftest import assert_matches_sql
 

@@ -3,7 +3,7 @@
 import math
 
 from ledgerline.plans import approx
-from ledgerline.plans.reference import reference_sql
+from .reference import reference_sql
 
 from .conftest import assert_matches_sql, duck
 

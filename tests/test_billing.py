@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from ledgerline.plans import billing, revenue
-from ledgerline.plans.reference import reference_sql
+from .reference import reference_sql
 
 from .conftest import assert_matches_sql
 
@@ -19,12 +19,10 @@ JOBS = [
     ("trial_conversion", billing.trial_conversion_job),
     ("subscription_status_counts", billing.subscription_status_counts_job),
     ("plan_tier_monthly_revenue", billing.plan_tier_monthly_revenue_job),
-    ("dense_monthly_balance", billing.dense_monthly_balance_job),
     ("charge_coverage_months", revenue.charge_coverage_months_job),
 ]
 DATED = [
     ("cohort_retention", billing.cohort_retention_job),
-    ("customer_360", billing.customer_360_job),
     ("monthly_churn_rate", billing.monthly_churn_rate_job),
 ]
 

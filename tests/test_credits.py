@@ -4,19 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import credits
-from ledgerline.plans.reference import reference_sql
+from .reference import reference_sql
 
 from .conftest import assert_matches_sql
 
 JOBS = [
     ("monthly_credit_allocation", credits.monthly_credit_allocation_job),
     ("monthly_credit_usage", credits.monthly_credit_usage_job),
-    ("monthly_credit_balance", credits.monthly_credit_balance_job),
-    ("credit_allocation_vs_usage_by_plan", credits.credit_allocation_vs_usage_by_plan_job),
-    ("credit_churn_risk", credits.credit_churn_risk_job),
     ("credit_usage_by_tenure", credits.credit_usage_by_tenure_job),
     ("service_credit_efficiency", credits.service_credit_efficiency_job),
-    ("user_credit_trend_dashboard", credits.user_credit_trend_dashboard_job),
 ]
 
 

@@ -5,7 +5,7 @@ import tempfile
 import pytest
 
 from ledgerline.plans import loads
-from ledgerline.plans.reference import reference_sql
+from .reference import reference_sql
 from ledgerline.sources.staging import StagedTables
 
 from .conftest import assert_matches_sql, assert_same_rows, rows_of

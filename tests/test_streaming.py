@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.plans.reference import reference_sql
+from .reference import reference_sql
 from ledgerline.streaming import ledger, revenue, videos
 
 from .conftest import assert_matches_sql
