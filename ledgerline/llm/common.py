@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import durable_dir
+from ..sources.sinks import write_working as written
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -20,18 +19,6 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the cluster's shared checkpoint folder and return the table as written.
-
-    Later steps read the files, so a lost executor costs a re-read instead of everything before this point, and
-    a table used twice is computed once. Every call writes a new folder; it may go when the job is over.
-    """
-    spark = df.sparkSession
-    path = durable_dir(spark, "scratch", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def crc32_of_id(doc_id) -> "F.Column":
     """CRC-32 of an id's decimal text, used to split documents into fixed folds."""
     return F.crc32(doc_id.cast("string").cast("binary"))

@@ -132,7 +132,8 @@ def finder(shared: Broadcast, kind: str):
                 found += shared.value.find(texts.iloc[i:i + TEXTS_AT_ONCE])
             yield pd.Series([[dict(zip(FIELDS, row)) for row in rows] for rows in found], dtype=object)
 
-    return find
+    # Otherwise a filter on what is found would search every text twice.
+    return find.asNondeterministic()
 
 
 def with_test_items(docs: DataFrame, items: DataFrame, item_id: str = "item_id", text: str = "text",
