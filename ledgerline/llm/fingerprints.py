@@ -44,7 +44,8 @@ def remove(whole: Column, part: Column) -> Column:
 
 def fingerprint(text: Column, passage_end: str = PASSAGE_END) -> Column:
     """The fingerprint as ``array<long>``: ``WORDS`` packed lane sums, then the number of passages."""
-    passages = F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), passage_end), F.trim), lambda p: p != "")
+    passages = F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), passage_end), lambda p: F.trim(p)),
+                        lambda p: p != "")
     hashes = F.transform(passages, lambda p: F.array(*[F.xxhash64(F.lit(seed), p) for seed in SEEDS]))
     one = F.lit(ONE_EACH)
 

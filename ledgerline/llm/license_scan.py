@@ -27,6 +27,7 @@ from .common import written
 
 TERM = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 LEAST_COSINE = 0.6
+RESULTS = ("license", "score", "license_from")
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([._-].*)?$"
 
 # Usual notices of common licences, by SPDX identifier where there is one.
@@ -91,7 +92,7 @@ def own_licenses(files: DataFrame, path: str, text: str, notices: dict[str, list
                 rows.append(found if found[1] >= LEAST_COSINE else (None, None))
             yield pd.DataFrame(rows, columns=["license", "score"])
 
-    others = [F.col(f"`{c}`") for c in files.columns if c != text]
+    others = [F.col(f"`{c}`") for c in files.columns if c not in (text, *RESULTS)]
     named = F.coalesce(F.element_at(F.split(path, "/"), -1).rlike(LICENSE_FILE), F.lit(False))
     return (files.withColumn("_found", scan(F.col(text), named)).withColumn("_names_license", named)
             .select(*others, "_found.license", "_found.score", "_names_license"))
@@ -99,7 +100,7 @@ def own_licenses(files: DataFrame, path: str, text: str, notices: dict[str, list
 
 def scan_licenses(files: DataFrame, path: str = "path", text: str = "text",
                   notices: dict[str, list[str]] = NOTICES) -> DataFrame:
-    """Every file's other columns with ``license``, ``score`` and ``license_from``.
+    """Every file's other columns with ``license``, ``score`` and ``license_from``, which replace any of these names.
 
     ``license_from`` is ``file`` for a notice of its own, else the directory it inherits from; all three are NULL where
     nothing is found.
@@ -117,7 +118,7 @@ def scan_licenses(files: DataFrame, path: str = "path", text: str = "text",
     nearest = (lines.join(licensed, "above").groupBy("_directory")
                .agg(F.max_by(F.struct("above", "best.license", "best.score"), "depth").alias("inherited")))
     own = F.col("license").isNotNull()
-    kept = [F.col(f"`{c}`") for c in files.columns if c != text]
+    kept = [F.col(f"`{c}`") for c in files.columns if c not in (text, *RESULTS)]
     return found.join(nearest, "_directory", "left").select(
         *kept, F.when(own, F.col("license")).otherwise(F.col("inherited.license")).alias("license"),
         F.when(own, F.col("score")).otherwise(F.col("inherited.score")).alias("score"),
