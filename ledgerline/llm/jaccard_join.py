@@ -225,7 +225,8 @@ def similar_documents(docs: DataFrame, key: str, text: str = "text") -> DataFram
             sets = [shingles(t).tobytes() for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["rep", "shingles"])
 
-    wanted = tickets.select(F.col("rep").alias("key")).distinct()
+    # The documents with candidates are a share of all, so they are joined by shuffle at every size.
+    wanted = tickets.select(F.col("rep").alias("key")).distinct().hint("merge")
     sets = (source.join(wanted, "key", "left_semi").select("key", "text").dropDuplicates(["key"])
             .mapInArrow(collect_shingles, "rep long, shingles binary"))
     link_schema = pa.schema([("rep", pa.int64()), ("root", pa.int64()), ("links", pa.int64())])

@@ -122,6 +122,12 @@ def split_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").lower().split() if text else []
 
 
+def packed_lists(edges: np.ndarray, values: np.ndarray) -> pa.Array:
+    """Lists of 32-bit numbers, cut at the edges, as binary values: they pass between Spark and Python as they are."""
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [
+        None, pa.py_buffer((edges * 4).astype("<i4").tobytes()), pa.py_buffer(values.astype("<i4").tobytes())])
+
+
 def postings(docs: DataFrame, key: str, text: str, learned: Column) -> DataFrame:
     """One row for each distinct word of each block of documents, and one with NULL word that lists the block's keys."""
     kind = docs.schema[key].dataType.simpleString()
@@ -143,8 +149,8 @@ def postings(docs: DataFrame, key: str, text: str, learned: Column) -> DataFrame
                 pairs, times = np.unique(np.array(flat, np.int64) * len(lengths) + doc, return_counts=True)
                 word, doc = np.divmod(pairs, max(1, len(lengths)))
                 trained = np.bincount(word, times * learned_docs[doc], len(numbers)).astype(np.int64)
-                edges = np.searchsorted(word, np.arange(len(numbers) + 1)).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(edges, pa.array(x.astype(np.int32))) for x in (doc, times)]
+                edges = np.searchsorted(word, np.arange(len(numbers) + 1))
+                lists = [packed_lists(edges, x) for x in (doc, times)]
                 empty_keys = pa.nulls(len(numbers), pa.list_(rows.column(0).type))
                 names = ["block", "word", "trained", "docs", "times", "keys", "learned"]
                 yield pa.RecordBatch.from_arrays([
@@ -158,7 +164,7 @@ def postings(docs: DataFrame, key: str, text: str, learned: Column) -> DataFrame
                 block += 1
 
     return docs.select(*columns).mapInArrow(
-        index, "block long, word binary, trained long, docs array<int>, times array<int>, "
+        index, "block long, word binary, trained long, docs binary, times binary, "
                f"keys array<{kind}>, learned array<boolean>")
 
 
@@ -253,9 +259,8 @@ def score_documents(docs: DataFrame, path: str, key: str, learned: Column, text:
                 rows = rows.filter(pa.compute.invert(has_keys))
                 if not rows.num_rows:
                     continue
-                doc = np.asarray(rows.column(1).flatten())
-                times = np.asarray(rows.column(2).flatten()).astype(float)
-                length = np.asarray(pa.compute.list_value_length(rows.column(1)))
+                doc, times = (np.frombuffer(b"".join(rows.column(i).to_pylist()), "<i4") for i in (1, 2))
+                length = np.asarray(pa.compute.binary_length(rows.column(1))) // 4
                 each = [np.repeat(np.asarray(rows.column(i).cast(pa.float64())), length) for i in (3, 4, 5)]
                 own = sums.setdefault(block, np.zeros((4, BLOCK_DOCS)))
                 for i, weight in enumerate([1.0, *each]):
