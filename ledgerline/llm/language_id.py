@@ -35,7 +35,7 @@ LEXICON_COUNT = 3
 
 BLOCK = 256  # words that forward-backward takes as one block
 WORDS_AT_ONCE = 1_000_000
-MAX_WORDS = 500_000
+MAX_WORDS = 250_000
 
 
 def word_features(word: str, lexicon: set[str]) -> list[str]:
