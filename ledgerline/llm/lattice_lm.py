@@ -8,11 +8,13 @@ word's start, so words are independent and each distinct word is scored once.
 The pieces' probabilities start from the vocabulary's own scores and are then re-estimated from the training
 documents: expected piece counts over all segmentations of all their distinct words. A word seen in training is one more
 arc of its own lattice, from its start to its end, weighted by its count less a discount; what the discounts free
-weights the segmentations into pieces. So frequent words keep their frequency and new ones are spelled.
+weights the segmentations into pieces. So frequent words keep their frequency and new ones are spelled. In the same way a
+line seen in training is one more arc from its first word to its last, weighted by how often lines repeat; a document
+that was itself learned from does not count as having seen its own line.
 
-Documents are read in blocks. A block gives one row for each of its distinct words, with the documents that hold it, so a
-very common word is a row per block rather than a row per document. These rows meet the word's training count and
-score in a join, and go back to their block, where they are added up.
+Documents are read in blocks. A block gives one row for each of its distinct words, with the distinct lines that hold it,
+so a very common word is a row per block rather than a row per document. Lines themselves are such rows too, under a
+digest. These rows meet their training count and score in a join, and go back to their block, where they are added up.
 
 Rows: words are runs of anything but ASCII white space, with A-Z in lower case. A NULL or empty text is just an end.
 Characters outside the vocabulary are spelled in bytes, so every text has a probability above zero.
@@ -20,8 +22,10 @@ Characters outside the vocabulary are spelled in bytes, so every text has a prob
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from math import exp, log, log10
 
 import numpy as np
@@ -33,8 +37,8 @@ from pyspark.sql import functions as F
 import sentencepiece
 
 from .common import written
+from .lattice import START, Lattice
 
-START = "▁"  # stands for the space before a word in the vocabulary
 ROUNDS = 2
 BLOCK_DOCS = 10_000
 
@@ -56,70 +60,8 @@ def vocabulary(path: str) -> dict[str, float]:
     return {p: s - total for p, s in pieces.items()}
 
 
-class Lattice:
-    """All segmentations of words under given piece scores (natural logarithms)."""
-
-    def __init__(self, scores: dict[str, float]):
-        self.scores = scores
-        self.pieces = {p: s for p, s in scores.items() if not p.startswith("<0x")}
-        self.longest = max(map(len, self.pieces))
-
-    def arcs(self, word: str) -> list[list[tuple[int, str, float]]]:
-        """For each position after the first, the pieces that end there: (start, piece, score).
-
-        A character that is no piece itself is one arc, scored as its bytes.
-        """
-        marked, score, longest = START + word.replace(START, "\0"), self.pieces.get, self.longest
-        ending = []
-        for end in range(1, len(marked) + 1):
-            here = [(start, piece, value) for start in range(max(0, end - longest), end)
-                    if (value := score(piece := marked[start:end])) is not None]
-            if not here or here[-1][0] != end - 1:
-                letter = marked[end - 1]
-                here.append((end - 1, letter, sum(self.scores[b] for b in spelled(letter))))
-            ending.append(here)
-        return ending
-
-    @staticmethod
-    def forward(arcs: list) -> list[float]:
-        """Log of the summed probability of all segmentations up to each position."""
-        sums = [0.0]
-        for here in arcs:
-            if len(here) == 1:
-                sums.append(sums[here[0][0]] + here[0][2])
-            else:
-                terms = [sums[start] + value for start, _, value in here]
-                top = max(terms)
-                sums.append(top + log(sum([exp(t - top) for t in terms])))
-        return sums
-
-    def log_probability(self, word: str) -> float:
-        return self.forward(self.arcs(word))[-1]
-
-    def expected_pieces(self, word: str, counts: dict[str, float]) -> None:
-        """Add the expected number of each piece in the word."""
-        arcs = self.arcs(word)
-        sums = self.forward(arcs)
-        share = [0.0] * len(sums)  # of the word's probability that passes each position
-        share[-1] = 1.0
-        for end in range(len(arcs), 0, -1):
-            passing = share[end]
-            if passing > 1e-9:
-                total = sums[end]
-                for start, piece, value in arcs[end - 1]:
-                    part = passing * exp(sums[start] + value - total)
-                    share[start] += part
-                    counts[piece] = counts.get(piece, 0.0) + part
-
-
-def spelled(letter: str) -> list[str]:
-    """The byte pieces of a character."""
-    return [f"<0x{b:02X}>" for b in (START if letter == "\0" else letter).encode("utf-8", "surrogatepass")]
-
-
-def split_words(text: str | None) -> list[bytes]:
-    """ASCII white space separates words; only A-Z change case."""
-    return text.encode("utf-8", "surrogatepass").lower().split() if text else []
+def as_words(column: pa.Array) -> list[str]:
+    return [word.decode("utf-8", "surrogatepass") for word in column.to_pylist()]
 
 
 def packed_lists(edges: np.ndarray, values: np.ndarray) -> pa.Array:
@@ -129,7 +71,12 @@ def packed_lists(edges: np.ndarray, values: np.ndarray) -> pa.Array:
 
 
 def postings(docs: DataFrame, key: str, text: str, learned: Column) -> DataFrame:
-    """One row for each distinct word of each block of documents, and one with NULL word that lists the block's keys."""
+    """One row for each distinct word and line of each block of documents, and one with NULL word for the block itself.
+
+    ``lines`` and ``times`` say which of the block's distinct lines hold the word, and how often. In the block's own row
+    they hold the line numbers of all its documents in turn, and how many each has. A line's ``word`` is a line feed, which
+    no word holds, and its digest.
+    """
     kind = docs.schema[key].dataType.simpleString()
     columns = [F.col(key).alias("key"), F.col(text).alias("text"), learned.alias("learned")]
 
@@ -139,32 +86,46 @@ def postings(docs: DataFrame, key: str, text: str, learned: Column) -> DataFrame
             for first in range(0, batch.num_rows, BLOCK_DOCS):
                 rows = batch.slice(first, BLOCK_DOCS)
                 numbers: dict[bytes, int] = {}
-                flat, lengths = [], []
+                lines: dict[bytes, int] = {}
+                flat, lengths, doc_lines, doc_lengths = [], [], [], []
                 for value in rows.column(1):
-                    words = split_words(value.as_py())
-                    lengths.append(len(words))
-                    flat += [numbers.setdefault(w, len(numbers)) for w in words]
+                    before = len(doc_lines)
+                    for line in (value.as_py() or "").encode("utf-8", "surrogatepass").lower().split(b"\n"):
+                        if words := line.split():  # at ASCII white space
+                            name = b"\n" + blake2b(b" ".join(words), digest_size=16).digest()
+                            if name not in lines:
+                                lines[name] = len(lines)
+                                lengths.append(len(words))
+                                flat += [numbers.setdefault(w, len(numbers)) for w in words]
+                            doc_lines.append(lines[name])
+                    doc_lengths.append(len(doc_lines) - before)
                 learned_docs = np.array(rows.column(2).to_pylist(), bool)
-                doc = np.repeat(np.arange(len(lengths)), lengths)
-                pairs, times = np.unique(np.array(flat, np.int64) * len(lengths) + doc, return_counts=True)
-                word, doc = np.divmod(pairs, max(1, len(lengths)))
-                trained = np.bincount(word, times * learned_docs[doc], len(numbers)).astype(np.int64)
+                doc_lines, doc_lengths = np.array(doc_lines, np.int64), np.array(doc_lengths, np.int64)
+                line_trained = np.bincount(doc_lines, np.repeat(learned_docs, doc_lengths), len(lines))
+                line = np.repeat(np.arange(len(lines)), np.array(lengths, np.int64))
+                pairs, times = np.unique(np.array(flat, np.int64) * len(lines) + line, return_counts=True)
+                word, line = np.divmod(pairs, max(1, len(lines)))
+                trained = np.bincount(word, times * line_trained[line], len(numbers))
                 edges = np.searchsorted(word, np.arange(len(numbers) + 1))
-                lists = [packed_lists(edges, x) for x in (doc, times)]
-                empty_keys = pa.nulls(len(numbers), pa.list_(rows.column(0).type))
-                names = ["block", "word", "trained", "docs", "times", "keys", "learned"]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(numbers), block)), pa.array(list(numbers), pa.binary()), pa.array(trained),
-                    *lists, empty_keys, pa.nulls(len(numbers), pa.list_(pa.bool_()))], names)
+                each = np.arange(len(lines) + 1)
+                names = ["block", "word", "trained", "lines", "times", "keys", "learned"]
+                for found, counts, cuts, values in (
+                        (numbers, trained, edges, (line, times)),
+                        (lines, line_trained, each, (each[:-1], np.ones(len(lines))))):
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.full(len(found), block)), pa.array(list(found), pa.binary()),
+                        pa.array(counts.astype(np.int64)), *[packed_lists(cuts, v) for v in values],
+                        pa.nulls(len(found), pa.list_(rows.column(0).type)),
+                        pa.nulls(len(found), pa.list_(pa.bool_()))], names)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([block]), pa.nulls(1, pa.binary()), pa.array([int(learned_docs.sum())]),
-                    pa.nulls(1, lists[0].type), pa.nulls(1, lists[1].type),
+                    *[packed_lists(np.array([0, len(v)]), v) for v in (doc_lines, doc_lengths)],
                     pa.ListArray.from_arrays(pa.array([0, rows.num_rows], pa.int32()), rows.column(0)),
                     pa.array([learned_docs.tolist()], pa.list_(pa.bool_()))], names)
                 block += 1
 
     return docs.select(*columns).mapInArrow(
-        index, "block long, word binary, trained long, docs binary, times binary, "
+        index, "block long, word binary, trained long, lines binary, times binary, "
                f"keys array<{kind}>, learned array<boolean>")
 
 
@@ -175,16 +136,11 @@ def learn_pieces(counts: DataFrame, path: str, rounds: int = ROUNDS) -> dict[str
         shared = counts.sparkSession.sparkContext.broadcast(scores)
 
         def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            lattice, found = Lattice(shared.value), {}
+            lattice, found = Lattice(shared.value), Counter()
             for batch in batches:
-                for word in batch.column(0).to_pylist():
-                    lattice.expected_pieces(word.decode("utf-8", "surrogatepass"), found)
-            bounded: dict[str, float] = {}
-            for piece, times in found.items():
-                for part in (piece,) if piece in shared.value else spelled(piece):
-                    bounded[part] = bounded.get(part, 0.0) + times
-            yield pa.RecordBatch.from_arrays([pa.array(list(bounded), pa.string()),
-                                              pa.array(list(bounded.values()), pa.float64())], ["piece", "expected"])
+                found.update(lattice.expected_pieces(as_words(batch.column(0))))
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()),
+                                              pa.array(list(found.values()), pa.float64())], ["piece", "expected"])
 
         expected = dict(counts.select("word").mapInArrow(expect, "piece string, expected double")
                         .groupBy("piece").agg(F.sum("expected")).collect())
@@ -201,9 +157,11 @@ def score_documents(docs: DataFrame, path: str, key: str, learned: Column, text:
     """
     spark = docs.sparkSession
     index = written(postings(docs, key, text, learned), "postings")
-    words = index.where("word is not null")
-    counts = written(words.groupBy("word").agg(F.sum("trained").alias("trained")), "words")
-    known = counts.where("trained > 0")
+    found = index.where("word is not null")
+    counts = written(found.groupBy("word").agg(F.sum("trained").alias("trained")), "words")
+    is_line = F.substring("word", 1, 1) == F.lit(b"\n")
+    known = counts.where(~is_line & (F.col("trained") > 0))
+    line_total, line_distinct = counts.where(is_line).agg(F.sum("trained"), F.count_if(F.col("trained") > 0)).first()
     ends = index.where("word is null").agg(F.sum("trained")).first()[0] or 0
     distinct, total, once, twice = known.agg(
         F.count("*"), F.sum("trained"), F.count_if(F.col("trained") == 1), F.count_if(F.col("trained") == 2)).first()
@@ -216,36 +174,43 @@ def score_documents(docs: DataFrame, path: str, key: str, learned: Column, text:
     scores = learn_pieces(known, path)
     stop = log10((ends + 1) / (total + distinct + 1))
     end = log10((ends + 1) / (total + 2))
-    go_on = log10(1 - 10 ** end)
+    # At each step a whole line comes back as often as lines did in training; else a word follows.
+    line_total = line_total or 0
+    again = (line_total - line_distinct + 1) / (total + line_total + 2)
+    go_on = log10(1 - 10 ** end) + log10(1 - again)
+    line_weight = log10(again / max(1, line_total))
     shared = spark.sparkContext.broadcast(scores)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(shared.value)
         for batch in batches:
-            values = []
-            for word, seen in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                pieces = spelling + lattice.log_probability(word.decode("utf-8", "surrogatepass"))
-                whole = log((seen - discount) / words_seen) if seen else pieces
-                top = max(pieces, whole)
-                both = top + log(exp(pieces - top) + exp(whole - top)) if seen else pieces
-                values.append(go_on + both / log(10))
+            seen = np.asarray(batch.column(1), np.float64)
+            pieces = spelling + lattice.log_probabilities(as_words(batch.column(0)))
+            whole = np.log(np.maximum(seen - discount, 1e-300) / words_seen)
+            values = go_on + np.where(seen > 0, np.logaddexp(pieces, whole), pieces) / log(10)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.float64())],
                                              ["word", "trained", "score"])
 
-    scored = counts.select("word", "trained").mapInArrow(score, "word binary, trained long, score double")
-    base = F.log10((F.col("trained") + 1) / F.lit(float(total + distinct + 1)))
-    valued = words.select("block", "word", "docs", "times").join(scored, "word").select(
-        "block", "docs", "times", (F.col("trained") > 0).alias("known"), base.alias("base"), "score",
+    scored = counts.where(~is_line).select("word", "trained").mapInArrow(
+        score, "word binary, trained long, score double").select(
+        "word", (F.col("trained") > 0).alias("known"),
+        F.log10((F.col("trained") + 1) / F.lit(float(total + distinct + 1))).alias("base"), "score")
+    # A line has no share in the word sums; its training count takes the place of a score.
+    lines = counts.where(is_line).select("word", F.lit(None).cast("boolean").alias("known"),
+                                         F.lit(None).cast("double").alias("base"),
+                                         F.col("trained").cast("double").alias("score"))
+    valued = found.select("block", "word", "lines", "times").join(scored.unionByName(lines), "word").select(
+        "block", "lines", "times", "known", "base", "score",
         F.lit(None).cast(index.schema["keys"].dataType).alias("keys"),
         F.lit(None).cast("array<boolean>").alias("learned"))
     heads = index.where("word is null").select(
-        "block", "docs", "times", F.lit(None).cast("boolean").alias("known"), F.lit(None).cast("double").alias("base"),
+        "block", "lines", "times", F.lit(None).cast("boolean").alias("known"), F.lit(None).cast("double").alias("base"),
         F.lit(None).cast("double").alias("score"), "keys", "learned")
     kind = docs.schema[key].dataType.simpleString()
     names = [key, "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+        sums: dict[int, np.ndarray] = {}  # by line: words, known words, base score, score, times seen in training
         heads: dict[int, tuple] = {}
         for batch in batches:
             blocks = np.asarray(batch.column(0))
@@ -255,23 +220,34 @@ def score_documents(docs: DataFrame, path: str, key: str, learned: Column, text:
                 block = rows.column(0)[0].as_py()
                 has_keys = rows.column(6).is_valid()
                 for row in rows.filter(has_keys).to_pylist():
-                    heads[block] = row["keys"], row["learned"]
+                    heads[block] = row["keys"], row["learned"], *(
+                        np.frombuffer(row[name], "<i4") for name in ("lines", "times"))
                 rows = rows.filter(pa.compute.invert(has_keys))
                 if not rows.num_rows:
                     continue
-                doc, times = (np.frombuffer(b"".join(rows.column(i).to_pylist()), "<i4") for i in (1, 2))
+                line, times = (np.frombuffer(b"".join(rows.column(i).to_pylist()), "<i4") for i in (1, 2))
                 length = np.asarray(pa.compute.binary_length(rows.column(1))) // 4
-                each = [np.repeat(np.asarray(rows.column(i).cast(pa.float64())), length) for i in (3, 4, 5)]
-                own = sums.setdefault(block, np.zeros((4, BLOCK_DOCS)))
-                for i, weight in enumerate([1.0, *each]):
-                    own[i] += np.bincount(doc, times * weight, BLOCK_DOCS)
-        for block, (keys, learned_docs) in heads.items():
-            n, n_known, base_sum, score_sum = sums.get(block, np.zeros((4, BLOCK_DOCS)))[:, :len(keys)]
+                is_word = np.asarray(rows.column(3).is_valid()).astype(float)
+                known, base, score = (np.nan_to_num(np.asarray(rows.column(i).cast(pa.float64()), np.float64))
+                                      for i in (3, 4, 5))
+                size = int(line.max()) + 1
+                own = sums.get(block, np.zeros((5, 0)))
+                if own.shape[1] < size:
+                    own = np.pad(own, ((0, 0), (0, size - own.shape[1])))
+                for i, weight in enumerate((is_word, known, base, score * is_word, score * (1 - is_word))):
+                    own[i, :size] += np.bincount(line, times * np.repeat(weight, length), size)
+                sums[block] = own
+        for block, (keys, learned_docs, line, lengths) in heads.items():
+            doc = np.repeat(np.arange(len(keys)), lengths)
+            n, n_known, base, by_words, seen = sums.get(block, np.zeros((5, 0)))[:, line]
+            seen = seen - np.array(learned_docs, bool)[doc]
+            whole = np.where(seen > 0, line_weight + np.log10(np.maximum(seen, 1)), -np.inf)
+            score = np.logaddexp(by_words * log(10), whole * log(10)) / log(10)
+            n, n_known, base, score = (np.bincount(doc, values, len(keys)) for values in (n, n_known, base, score))
             yield pa.RecordBatch.from_arrays([
                 pa.array(keys, batch.schema.field("keys").type.value_type), pa.array(learned_docs, pa.bool_()),
                 pa.array(n.astype(np.int64) + 1), pa.array(n_known.astype(np.int64) + (ends > 0)),
-                pa.array(np.full(len(keys), total, np.int64)), pa.array(base_sum + stop), pa.array(score_sum + end)],
-                names)
+                pa.array(np.full(len(keys), total, np.int64)), pa.array(base + stop), pa.array(score + end)], names)
 
     return valued.unionByName(heads).repartition("block").mapInArrow(
         add_up, f"`{key}` {kind}, learned boolean, n_tokens long, n_known long, train_tokens long, "

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerline.llm import (fingerprints, jaccard_join, language_id, lattice_lm, license_scan, line_dedup, packing,
+from ledgerline.llm import (fingerprints, jaccard_join, language_id, lattice, lattice_lm, license_scan, line_dedup, packing,
                             prefix_tokens, sharding)
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.decontamination import with_test_items
@@ -131,15 +131,30 @@ def test_components_of_a_long_chain(spark):
 
 def test_lattice_sums_all_segmentations():
     scores = {"▁a": -1.0, "▁": -3.0, "a": -2.0, "b": -1.5, "ab": -2.5, "▁ab": -4.0} | {f"<0x{b:02X}>": -9.0 for b in range(256)}
-    lattice = lattice_lm.Lattice(scores)
+    sums = lattice.Lattice(scores)
     whole = [(-4.0,), (-1.0, -1.5), (-3.0, -2.5), (-3.0, -2.0, -1.5)]
-    assert math.isclose(lattice.log_probability("ab"), math.log(sum(math.exp(sum(s)) for s in whole)))
-    counts = {}
-    lattice.expected_pieces("ab", counts)
+    # The words around "ab" have letters outside the vocabulary, the start mark among them, and must not change it.
+    words = ["é▁", "ab", "x" * 30]
+    found = sums.log_probabilities(words)
+    assert math.isclose(found[1], math.log(sum(math.exp(sum(s)) for s in whole)))
+    assert math.isclose(found[0], -3.0 - 2 * 9.0 - 3 * 9.0) and math.isclose(found[2], -3.0 - 30 * 9.0)
+    assert math.isclose(sums.expected_pieces(words)["<0x78>"], 30)
+    counts = sums.expected_pieces(["ab"])
     weight = [math.exp(sum(s)) for s in whole]
     assert math.isclose(counts["▁ab"], weight[0] / sum(weight)) and math.isclose(counts["ab"], weight[2] / sum(weight))
 
 
+def test_lines_seen_in_training_are_likelier_than_their_words(spark):
+    line = "one two three four five six seven eight"
+    texts = [f"{line}\nother {i}" for i in range(6)] + [line, " ".join(reversed(line.split())), f"{line}\n{line}"]
+    docs = table(spark, texts).repartition(3)
+    rows = lattice_lm.score_documents(docs, vocabulary("piece_bpe_32k.model"), "doc_id", F.col("doc_id") < 6).collect()
+    score = {row.doc_id: row.score for row in rows}
+    base = {row.doc_id: row.base_score for row in rows}
+    assert score[6] > score[7] + 3 and score[6] > base[6] and math.isclose(base[6], base[7])
+    assert score[8] < score[6]
+
+
 def test_document_scores_and_their_baseline(spark):
     texts = ["The cat sat", "the CAT ran", None, "", "unseen words", "the the\tthe", LONG, ODD[-1]]
     docs = table(spark, texts).repartition(3)
