@@ -201,8 +201,8 @@ def score_documents(docs: DataFrame, path: str, key: str, learned: Column, text:
                                          F.col("trained").cast("double").alias("score"))
     valued = found.select("block", "word", "lines", "times").join(scored.unionByName(lines), "word").select(
         "block", "lines", "times", "known", "base", "score",
-        F.lit(None).cast(index.schema["keys"].dataType).alias("keys"),
-        F.lit(None).cast("array<boolean>").alias("learned"))
+        # Empty, not NULL: long runs of NULL lists take time that grows with their square on the way to Python.
+        F.array().cast(index.schema["keys"].dataType).alias("keys"), F.array().cast("array<boolean>").alias("learned"))
     heads = index.where("word is null").select(
         "block", "lines", "times", F.lit(None).cast("boolean").alias("known"), F.lit(None).cast("double").alias("base"),
         F.lit(None).cast("double").alias("score"), "keys", "learned")
@@ -218,7 +218,7 @@ def score_documents(docs: DataFrame, path: str, key: str, learned: Column, text:
             ordered = batch.take(pa.array(order))
             for rows in split_at(ordered, np.flatnonzero(np.diff(blocks[order])) + 1):
                 block = rows.column(0)[0].as_py()
-                has_keys = rows.column(6).is_valid()
+                has_keys = pa.compute.greater(pa.compute.list_value_length(rows.column(6)), 0)
                 for row in rows.filter(has_keys).to_pylist():
                     heads[block] = row["keys"], row["learned"], *(
                         np.frombuffer(row[name], "<i4") for name in ("lines", "times"))
