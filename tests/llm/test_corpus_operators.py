@@ -7,6 +7,7 @@ long text, further columns with names the operators use themselves, and an empty
 from collections import Counter
 import math
 import os
+from pathlib import Path
 import random
 import re
 
@@ -267,6 +268,22 @@ def test_licences_of_notices_and_directories(spark):
                      "a/b/c/d/y.py": ("Apache-2.0", "a/b/c"), "z.py": ("all-rights-reserved", "file"), "q/w.py": (None, None), None: (None, None)}
 
 
+def test_full_licence_texts_headers_and_tags(spark):
+    text = lambda name: (Path(license_scan.__file__).parent / "licenses" / f"{name}.txt").read_text()
+    holder = "Copyright (c) 2021, Some Author. All rights reserved.\n\n"  # made up for the test
+    apache = license_scan.HEADERS["Apache-2.0"][0]
+    files = {
+        "m/LICENSE": ("MIT License\n\n" + holder + text("MIT"), "MIT"), "m/x.py": ("print(1)", "MIT"),
+        "a/LICENSE": (text("Apache-2.0").split("APPENDIX")[0], "Apache-2.0"), "b/LICENSE": (holder + text("BSD-3-Clause"), "BSD-3-Clause"),
+        "b2/COPYING": (holder + text("BSD-2-Clause"), "BSD-2-Clause"), "i/LICENSE": (holder + text("ISC"), "ISC"), "g/COPYING": (text("GPL-2.0"), "GPL-2.0"),
+        "s.c": ("// SPDX-License-Identifier: MIT\nint x;", "MIT"), "t.c": ("/* SPDX-License-Identifier: GPL-2.0-only OR MIT */", "GPL-2.0 OR MIT"),
+        "h.py": ("# " + apache.replace("\n", "\n# ") + "\n\nimport os", "Apache-2.0"), "h.c": ("/*\n" + holder + text("MIT") + "*/\nint x;", "MIT"),
+        "one.txt": ("MIT", None), "r.txt": (holder, "all-rights-reserved"),
+    }
+    rows = spark.createDataFrame([(k, v[0]) for k, v in files.items()], "path string, text string")
+    assert {r.path: r.license for r in license_scan.scan_licenses(rows).collect()} == {k: v[1] for k, v in files.items()}
+
+
 def test_shards_keep_groups_and_balance(spark):
     draw = random.Random(9)
     rows = [(i, draw.randint(0, 300), draw.randint(1, 1000)) for i in range(3000)] + [(5000 + i, 999, 1) for i in range(400)]
