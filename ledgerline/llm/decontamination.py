@@ -4,7 +4,8 @@ A spaced seed is a fixed mask over neighbouring words that hashes some positions
 still matches when a word at an ignored position was replaced. All windows of the test items are hashed under a few
 masks; every window of every document is hashed the same way and looked up. Around each hit, the item is laid on the
 document without gaps, and the best stretch counts one for an equal word and minus four for a replaced one. The item
-is reported if that stretch has at least ``MIN_WORDS`` equal words (or all but one fifth of a shorter item).
+is reported if that stretch has at least ``MIN_WORDS`` equal words (or all but one fifth of a shorter item), or if at
+least four fifths of all its words are equal where it lies.
 
 Test items are small beside the corpus, but their size is checked: beyond ``BLOCK_WORDS`` words they are taken in
 blocks, each broadcast and held against all documents in a pass of its own.
@@ -27,12 +28,15 @@ from pyspark.sql import functions as F
 from .common import written
 
 WORD = re.compile(r"\w+")
-MASKS = ("1101101110", "1110110011", "1011110101")
+# Any two positions are ignored by one of the masks, and any three words of 15 by one of them at some place. So an item
+# with up to a fifth of its words replaced always has a window that matches.
+MASKS = ("0110011011", "1011100101", "1010111001", "1111010100", "0101110101", "0011101110", "1001001111", "1110100011",
+         "1100111010")
 SPAN = 10
 MIN_WORDS = 13
 SHORTEST = 5
 REPLACED = -4
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 650_000
 TEXTS_AT_ONCE = 500
 FIELDS = ("item_id", "start_word", "n_words", "n_equal")
 FOUND = "array<struct<item_id: {kind}, start_word: int, n_words: int, n_equal: int>>"
@@ -113,8 +117,12 @@ class TestItems:
             low, high = max(shift, int(begins[doc])), min(shift + len(own), int(ends[doc]))
             if high <= low:
                 continue
-            start, end, equal = best_stretch(words[low:high] == own[low - shift:high - shift])
-            if equal >= min(MIN_WORDS, -(-4 * len(own) // 5)) and equal > best.get((doc, item), (0,) * 4)[3]:
+            same = words[low:high] == own[low - shift:high - shift]
+            start, end, equal = best_stretch(same)
+            most = -(-4 * len(own) // 5)
+            if same.sum() >= most:  # the whole item, from its first equal word to its last
+                start, end, equal = int(same.argmax()), len(same) - int(same[::-1].argmax()), int(same.sum())
+            if equal >= min(MIN_WORDS, most) and equal > best.get((doc, item), (0,) * 4)[3]:
                 best[doc, item] = (self.ids[item], low - int(begins[doc]) + start, end - start, equal)
         for (doc, _), row in sorted(best.items()):
             found[doc].append(row)

@@ -5,6 +5,7 @@ long text, further columns with names the operators use themselves, and an empty
 """
 
 from collections import Counter
+from itertools import combinations
 import math
 import os
 from pathlib import Path
@@ -12,11 +13,12 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerline.llm import (fingerprints, jaccard_join, language_id, lattice, lattice_lm, license_scan, line_dedup, packing,
+from ledgerline.llm import (decontamination, fingerprints, jaccard_join, language_id, lattice, lattice_lm, license_scan, line_dedup, packing,
                             prefix_tokens, sharding)
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.decontamination import with_test_items
@@ -225,6 +227,16 @@ def test_test_items_are_found_with_replaced_words_only_where_they_are(spark):
     assert {k: v for k, v in found.items() if v} == {0: [(1, 50, 30)], 1: [(1, 0, 28)], 4: [(2, 1, 5)]}
 
 
+@pytest.mark.parametrize("length", [10, 15, 16, 20])
+def test_test_items_are_found_whichever_fifth_is_replaced(length):
+    item = [f"word{i}" for i in range(length)]
+    searched = decontamination.TestItems([(1, " ".join(item))])
+    places = [p for n in range(1, length // 5 + 1) for p in combinations(range(length), n)]
+    texts = ["so " + " ".join("other" if i in p else w for i, w in enumerate(item)) + " it is" for p in places]
+    found = searched.find(pd.Series(texts))
+    assert [[(x[0], x[3]) for x in rows] for rows in found] == [[(1, length - len(p))] for p in places]
+
+
 def apart(a, b):
     """0 or 1 edits between two lines, or 2 for more."""
     if a == b:
