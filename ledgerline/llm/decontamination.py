@@ -42,6 +42,13 @@ FIELDS = ("item_id", "start_word", "n_words", "n_equal")
 FOUND = "array<struct<item_id: {kind}, start_word: int, n_words: int, n_equal: int>>"
 
 
+def masks_for(length: int) -> list[str]:
+    """Masks for an item of so many words: a short one has its own, which leave out each word once."""
+    if length >= SPAN:
+        return list(MASKS)
+    return ["1" * i + "0" + "1" * (length - i - 1) for i in range(length)]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     values = values * np.uint64(0x9E3779B97F4A7C15)
     return values ^ (values >> np.uint64(32))
@@ -79,10 +86,10 @@ class TestItems:
             numbers = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words]
             self.ids.append(item_id)
             self.words.append(np.array(numbers, np.uint64))
-        # Items shorter than a mask are looked up by all of their words.
-        self.masks = [*MASKS, *("1" * n for n in sorted({len(w) for w in self.words if len(w) < SPAN}))]
+        lengths = sorted({min(len(w), SPAN) for w in self.words})
+        self.masks = [mask for n in lengths for mask in masks_for(n)]
         for item, words in enumerate(self.words):
-            for mask in MASKS if len(words) >= SPAN else ("1" * len(words),):
+            for mask in masks_for(len(words)):
                 own = seed_hashes(words, mask) ^ np.uint64(self.masks.index(mask))
                 hashes.append(own)
                 places.append(np.stack([np.full(len(own), item), np.arange(len(own))], 1))

@@ -227,7 +227,7 @@ def test_test_items_are_found_with_replaced_words_only_where_they_are(spark):
     assert {k: v for k, v in found.items() if v} == {0: [(1, 50, 30)], 1: [(1, 0, 28)], 4: [(2, 1, 5)]}
 
 
-@pytest.mark.parametrize("length", [10, 15, 16, 20])
+@pytest.mark.parametrize("length", [5, 9, 10, 15, 16, 20])
 def test_test_items_are_found_whichever_fifth_is_replaced(length):
     item = [f"word{i}" for i in range(length)]
     searched = decontamination.TestItems([(1, " ".join(item))])
