@@ -5,8 +5,8 @@ frequent training words. The chain's transition weights say how readily the lang
 next, so a word that several languages share takes the language of its neighbours, and code-switched text gets its own
 label for each stretch. Forward-backward gives each word's probability of each language.
 
-The field is fitted to a bounded sample of labelled texts, about ``SAMPLE_TEXTS`` for each language, chosen by the
-text's hash. As their labels are for whole texts, code-switched training sequences are joined from stretches of texts
+The field is fitted to a bounded sample of labelled texts: of each language's distinct texts the ``SAMPLE_TEXTS`` with
+the smallest hashes, or all if there are fewer, and of long ones a stretch. As their labels are for whole texts, code-switched training sequences are joined from stretches of texts
 of different languages. Texts are read whole when predicted.
 
 Rows: words are runs of letters in lower case; a text that is NULL or has none is ``und`` with score 0.
@@ -28,7 +28,7 @@ WORD = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 
 SAMPLE_TEXTS = 400
-SAMPLE_CHARS = 20_000  # longer texts are not drawn for the sample
+SAMPLE_CHARS = 20_000  # of longer texts, so many characters are learned from
 SEQUENCES, SEQUENCE_WORDS = 3000, 40
 STEPS = 60
 LEXICON_COUNT = 3
@@ -219,16 +219,31 @@ def fit_field(samples: list[tuple[str, str]], seed: int = 7) -> LanguageField:
 
 
 def learn_languages(labelled: DataFrame, text: str = "text", label: str = "lang") -> LanguageField:
-    """Fit a field to a sample of about ``SAMPLE_TEXTS`` texts of each language; rows without a label are left out."""
+    """Fit a field to ``SAMPLE_TEXTS`` distinct texts of each language; rows without a label or a letter are left out."""
+    order = F.shiftrightunsigned(F.xxhash64("text"), 1)
     usable = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where(
-        F.col("label").isNotNull() & F.char_length("text").between(1, SAMPLE_CHARS))
-    counts = dict(usable.groupBy("label").count().collect())
-    if not counts:
+        F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("order", order)
+    # Counts by size of hash tell how far to read for enough texts, so no language has to be sorted in one place.
+    level = F.floor(8 * F.log2(F.col("order") + 1.0))
+    counts = (usable.select("label", "order").distinct().groupBy("label", level.alias("level")).count()
+              .orderBy("label", "level").collect())
+    reach, passed = {}, Counter()
+    for name, size, n in counts:
+        if passed[name] < SAMPLE_TEXTS:
+            reach[name] = size
+        passed[name] += n
+    if not reach:
         return LanguageField([UNDETERMINED], set())
-    span = 1 << 30
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(span, span * SAMPLE_TEXTS // n))])
-    drawn = usable.where(F.pmod(F.xxhash64("text"), F.lit(span)) < share[F.col("label")])
-    return fit_field([tuple(r) for r in drawn.collect()])
+    last = F.create_map(*[F.lit(x) for pair in reach.items() for x in pair])
+    stretch = F.substring(F.regexp_replace("text", r"^\P{L}+", ""), 1, SAMPLE_CHARS)
+    drawn = (usable.where(level <= last[F.col("label")]).groupBy("label", "order").agg(F.min(stretch).alias("text"))
+             .collect())
+    samples, taken = [], Counter()
+    for row in sorted(drawn, key=lambda r: r.order):
+        if taken[row.label] < SAMPLE_TEXTS:
+            samples.append((row.text, row.label))
+            taken[row.label] += 1
+    return fit_field(samples)
 
 
 def language(docs: DataFrame, field: LanguageField, text: str = "text") -> Column:

@@ -84,6 +84,17 @@ def test_languages_of_held_out_texts_and_mixed_ones(spark):
     assert labels == ["aa"] * 12 + ["bb"] * 12
 
 
+def test_every_language_is_learned_from_distinct_texts(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(language_id, "fit_field", learned.extend)
+    rows = [(f"kopie {i}", "copied") for i in range(5) for _ in range(600)]
+    rows += [("12 " + "langer text " * 3000 + str(i), "long") for i in range(3)] + [(f"text {i}", "many") for i in range(3000)]
+    language_id.learn_languages(spark.createDataFrame(rows + [("12", "digits")], "text string, lang string"))
+    assert Counter(label for _, label in learned) == {"copied": 5, "long": 3, "many": language_id.SAMPLE_TEXTS}
+    assert len({text for text, label in learned if label != "long"}) == 5 + language_id.SAMPLE_TEXTS
+    assert {len(text) for text, label in learned if label == "long"} == {language_id.SAMPLE_CHARS}
+
+
 def test_blocks_do_not_change_forward_backward(monkeypatch):
     draw = np.random.default_rng(1)
     potentials, moves = draw.random((900, 3)), draw.random((3, 3)) + 0.1
