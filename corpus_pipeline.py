@@ -13,17 +13,24 @@ from pyspark.sql import functions as F
 from ledgerline.llm.common import read_table, vocabulary_file, written
 from ledgerline.llm.decontamination import with_test_items
 from ledgerline.llm.jaccard_join import first_of_each_group
-from ledgerline.llm.language_id import UNDETERMINED, language, learn_languages
+from ledgerline.llm.language_id import UNDETERMINED, UNLABELLED, LanguageField, language, learn_languages
 from ledgerline.llm.line_dedup import without_repeated_lines
 from ledgerline.llm.packing import pack_examples
 
+LEAST_LANGUAGE_SCORE = 0.5  # the share of a document's words that its language must have
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without words: no language can be told. ``lang`` is filled in where it is missing."""
-    field = learn_languages(docs)
-    found = docs.withColumn("_language", language(docs, field)).where(F.col("_language.lang_pred") != UNDETERMINED)
+    """Drop documents without words and those of which no language has half of the words.
+
+    ``lang`` is filled in where it is missing. Without any labels to learn from, all documents with words are kept and
+    ``lang`` stays empty.
+    """
+    field = learn_languages(docs) if "lang" in docs.columns else LanguageField([UNLABELLED], set())
+    found = docs.withColumn("_language", language(docs, field)).where(
+        (F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.score") >= LEAST_LANGUAGE_SCORE))
     if "lang" in docs.columns:
-        found = found.withColumn("lang", F.coalesce("lang", "_language.lang_pred"))
+        found = found.withColumn("lang", F.coalesce("lang", F.nullif("_language.lang_pred", F.lit(UNLABELLED))))
     return found.select(*docs.columns)
 
 

@@ -9,7 +9,8 @@ The field is fitted to a bounded sample of labelled texts: of each language's di
 the smallest hashes, or all if there are fewer, and of long ones a stretch. As their labels are for whole texts, code-switched training sequences are joined from stretches of texts
 of different languages. Texts are read whole when predicted.
 
-Rows: words are runs of letters in lower case; a text that is NULL or has none is ``und`` with score 0.
+Rows: words are runs of letters in lower case; a text that is NULL or has none is ``und`` with score 0. If no text has a
+label to learn from, every text with words is ``mis``, the code for languages without one. Neither code is learned.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
+UNLABELLED = "mis"
 
 SAMPLE_TEXTS = 400
 SAMPLE_CHARS = 20_000  # of longer texts, so many characters are learned from
@@ -222,7 +224,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", label: str = "lang"
     """Fit a field to ``SAMPLE_TEXTS`` distinct texts of each language; rows without a label or a letter are left out."""
     order = F.shiftrightunsigned(F.xxhash64("text"), 1)
     usable = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where(
-        F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("order", order)
+        ~F.col("label").isin(UNDETERMINED, UNLABELLED) & F.col("text").rlike(r"\p{L}")).withColumn("order", order)
     # Counts by size of hash tell how far to read for enough texts, so no language has to be sorted in one place.
     level = F.floor(8 * F.log2(F.col("order") + 1.0))
     counts = (usable.select("label", "order").distinct().groupBy("label", level.alias("level")).count()
@@ -233,7 +235,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", label: str = "lang"
             reach[name] = size
         passed[name] += n
     if not reach:
-        return LanguageField([UNDETERMINED], set())
+        return LanguageField([UNLABELLED], set())
     last = F.create_map(*[F.lit(x) for pair in reach.items() for x in pair])
     stretch = F.substring(F.regexp_replace("text", r"^\P{L}+", ""), 1, SAMPLE_CHARS)
     drawn = (usable.where(level <= last[F.col("label")]).groupBy("label", "order").agg(F.min(stretch).alias("text"))

@@ -18,6 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerline.llm import (decontamination, fingerprints, jaccard_join, language_id, lattice, lattice_lm, license_scan, line_dedup, packing,
                             prefix_tokens, sharding)
 from ledgerline.llm.components import connected_components
@@ -95,6 +96,16 @@ def test_every_language_is_learned_from_distinct_texts(spark, monkeypatch):
     assert {len(text) for text, label in learned if label == "long"} == {language_id.SAMPLE_CHARS}
 
 
+def test_language_stage_keeps_unlabelled_documents_and_drops_mixed_ones(spark):
+    kept = lambda rows: {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(
+        spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()}
+    assert kept([(1, "some words", None), (2, "12 34", None), (3, None, None)]) == {1: None}
+    words = {"aa": "lomira tunelo", "bb": "schung keitver", "cc": "qixwy pyxqi"}
+    rows = [(i, f"{text} " * 10, lang) for i, (lang, text) in enumerate(words.items())]
+    mixed = " ".join(f"{text} " * 10 for text in words.values())
+    assert kept(rows + [(7, words["bb"], None), (8, mixed, None)]) == {0: "aa", 1: "bb", 2: "cc", 7: "bb"}
+
+
 def test_blocks_do_not_change_forward_backward(monkeypatch):
     draw = np.random.default_rng(1)
     potentials, moves = draw.random((900, 3)), draw.random((3, 3)) + 0.1
