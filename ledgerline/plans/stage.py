@@ -76,6 +76,26 @@ def stage_captions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_table(spark, source_dir, "captions")
 
 
+def stage_coupons_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stage_table(spark, source_dir, "coupons")
+
+
+def stage_refunds_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stage_table(spark, source_dir, "refunds")
+
+
+def stage_users_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stage_table(spark, source_dir, "users")
+
+
+def stage_social_accounts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stage_table(spark, source_dir, "social_accounts")
+
+
+def stage_ideas_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stage_table(spark, source_dir, "ideas")
+
+
 def stage_billing_catalog(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """Coupons, payment intents, prices, products and refunds."""
     return stage_group(spark, source_dir, BILLING_CATALOG)

@@ -81,6 +81,32 @@ RAW_SCHEMAS: dict[str, str] = {
         "id bigint, user_id bigint, model_id string, created_at timestamp, updated_at timestamp, content string, "
         "model_type string, provider string"
     ),
+    "coupons": (
+        "id string, stripe_id string, object string, amount_off bigint, percent_off double, currency string, duration "
+        "string, duration_in_months bigint, max_redemptions bigint, times_redeemed bigint, valid boolean, name "
+        "string, metadata_ string, livemode boolean, raw_data string, created timestamp, redeem_by timestamp, "
+        "received_at timestamp, updated_at timestamp"
+    ),
+    "refunds": (
+        "id string, stripe_id string, object string, amount bigint, currency string, balance_transaction string, "
+        "charge string, payment_intent string, source_transfer_reversal string, transfer_reversal string, reason "
+        "string, status string, receipt_number string, metadata_ string, raw_data string, created timestamp, "
+        "received_at timestamp, updated_at timestamp"
+    ),
+    "users": (
+        "id bigint, plan_id string, provider string, registration_code string, promo_code string, user_type string, "
+        "remaining_credit_amount bigint, monthly_credit_amount bigint, extra_credits bigint, created_at timestamp, "
+        "updated_at timestamp"
+    ),
+    "social_accounts": (
+        "id bigint, user_id bigint, provider string, created_at timestamp, updated_at timestamp"
+    ),
+    "ideas": (
+        "id bigint, keyword_id bigint, title string, slug string, type string, trend string, country string, currency "
+        "string, locale string, volume bigint, cpc double, competition double, competition_label string, "
+        "total_results bigint, public boolean, trends string, valid_until timestamp, deleted_at timestamp, created_at "
+        "timestamp, updated_at timestamp"
+    ),
 }
 
 

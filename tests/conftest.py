@@ -13,7 +13,8 @@ import pytest
 from ledgerline.session import local_session
 
 TABLES = ("charges_view", "subscriptions", "plans", "customers_view", "invoices_view", "credit_events",
-          "credit_histories", "videos", "facelesses", "real_clones", "captions")
+          "credit_histories", "videos", "facelesses", "real_clones", "captions", "coupons", "refunds", "users",
+          "social_accounts", "ideas")
 
 
 def data_root() -> Path:

@@ -20,7 +20,9 @@ STAGE_JOBS = [
     ("stage_invoices", stage.stage_invoices_job), ("stage_credit_events", stage.stage_credit_events_job),
     ("stage_credit_histories", stage.stage_credit_histories_job), ("stage_videos", stage.stage_videos_job),
     ("stage_facelesses", stage.stage_facelesses_job), ("stage_real_clones", stage.stage_real_clones_job),
-    ("stage_captions", stage.stage_captions_job),
+    ("stage_captions", stage.stage_captions_job), ("stage_coupons", stage.stage_coupons_job),
+    ("stage_refunds", stage.stage_refunds_job), ("stage_users", stage.stage_users_job),
+    ("stage_social_accounts", stage.stage_social_accounts_job), ("stage_ideas", stage.stage_ideas_job),
 ]
 
 
