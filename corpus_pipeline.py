@@ -17,18 +17,19 @@ from ledgerline.llm.language_id import UNDETERMINED, UNLABELLED, LanguageField,
 from ledgerline.llm.line_dedup import without_repeated_lines
 from ledgerline.llm.packing import pack_examples
 
-LEAST_LANGUAGE_SCORE = 0.5  # the share of a document's words that its language must have
+LEAST_LANGUAGE_SCORE = 0.5  # the share of its words that a predicted language must have
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without words and those of which no language has half of the words.
+    """Drop documents without words, and those without ``lang`` of which no language has half of the words.
 
-    ``lang`` is filled in where it is missing. Without any labels to learn from, all documents with words are kept and
+    ``lang`` is filled in where it is missing; a given one is known and stays. Without any labels to learn from, all documents with words are kept and
     ``lang`` stays empty.
     """
     field = learn_languages(docs) if "lang" in docs.columns else LanguageField([UNLABELLED], set())
+    known = F.col("lang").isNotNull() if "lang" in docs.columns else F.lit(False)
     found = docs.withColumn("_language", language(docs, field)).where(
-        (F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.score") >= LEAST_LANGUAGE_SCORE))
+        (F.col("_language.lang_pred") != UNDETERMINED) & (known | (F.col("_language.score") >= LEAST_LANGUAGE_SCORE)))
     if "lang" in docs.columns:
         found = found.withColumn("lang", F.coalesce("lang", F.nullif("_language.lang_pred", F.lit(UNLABELLED))))
     return found.select(*docs.columns)

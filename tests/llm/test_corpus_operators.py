@@ -103,7 +103,8 @@ def test_language_stage_keeps_unlabelled_documents_and_drops_mixed_ones(spark):
     words = {"aa": "lomira tunelo", "bb": "schung keitver", "cc": "qixwy pyxqi"}
     rows = [(i, f"{text} " * 10, lang) for i, (lang, text) in enumerate(words.items())]
     mixed = " ".join(f"{text} " * 10 for text in words.values())
-    assert kept(rows + [(7, words["bb"], None), (8, mixed, None)]) == {0: "aa", 1: "bb", 2: "cc", 7: "bb"}
+    assert kept(rows + [(7, words["bb"], None), (8, mixed, None), (9, mixed, "aa")]) == {
+        0: "aa", 1: "bb", 2: "cc", 7: "bb", 9: "aa"}
 
 
 def test_blocks_do_not_change_forward_backward(monkeypatch):
