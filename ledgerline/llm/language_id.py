@@ -9,7 +9,7 @@ The field is fitted to a bounded sample of labelled texts: of each language's di
 the smallest hashes, or all if there are fewer, and of long ones a stretch. As their labels are for whole texts, code-switched training sequences are joined from stretches of texts
 of different languages. Texts are read whole when predicted.
 
-Rows: words are runs of letters in lower case; a text that is NULL or has none is ``und`` with score 0. If no text has a
+Rows: words are runs of letters and their marks in lower case; a text that is NULL or has none is ``und`` with score 0. If no text has a
 label to learn from, every text with words is ``mis``, the code for languages without one. Neither code is learned.
 """
 
@@ -18,14 +18,14 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 import random
-import re
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+import regex
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 UNDETERMINED = "und"
 UNLABELLED = "mis"
 
@@ -265,7 +265,8 @@ def language(docs: DataFrame, field: LanguageField, text: str = "text") -> Colum
             rows += shared.value.predict(group)
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 
-    return predict(F.col(text))
+    # Otherwise a filter on the prediction would predict every text twice.
+    return predict.asNondeterministic()(F.col(text))
 
 
 def word_languages(docs: DataFrame, field: LanguageField, text: str = "text") -> Column:

@@ -76,10 +76,10 @@ def test_languages_of_held_out_texts_and_mixed_ones(spark):
     text = lambda lang, n=30: " ".join("".join(draw.choices(syllables[lang], k=3)) for _ in range(n))
     learned = [(text(lang), lang) for lang in syllables for _ in range(60)]
     field = language_id.learn_languages(spark.createDataFrame(learned + [(None, "aa"), ("x", None)], "text string, lang string"))
-    tests = [text("aa"), text("bb"), None, "", "12 34", text("bb", 9000)]
+    tests = [text("aa"), text("bb"), None, "", "12 34", text("bb", 9000), "½ ② Ⅷ"]
     found = table(spark, tests)
     found = found.select("doc_id", language_id.language(found, field).alias("r")).orderBy("doc_id").collect()
-    assert [r.r.lang_pred for r in found] == ["aa", "bb", "und", "und", "und", "bb"]
+    assert [r.r.lang_pred for r in found] == ["aa", "bb", "und", "und", "und", "bb", "und"]
     words, chances = field.label_words([text("aa", 12) + " " + text("bb", 12)])[0]
     labels = [field.labels[i] for i in chances.argmax(1)]
     assert labels == ["aa"] * 12 + ["bb"] * 12
@@ -107,6 +107,12 @@ def test_language_stage_keeps_unlabelled_documents_and_drops_mixed_ones(spark):
         0: "aa", 1: "bb", 2: "cc", 7: "bb", 9: "aa"}
 
 
+def test_the_language_stage_predicts_each_text_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "lomira tunelo", "aa"), (2, "schung keitver", "bb")], "doc_id long, text string, lang string")
+    corpus_pipeline.keep_known_languages(spark, docs, "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_blocks_do_not_change_forward_backward(monkeypatch):
     draw = np.random.default_rng(1)
     potentials, moves = draw.random((900, 3)), draw.random((3, 3)) + 0.1
