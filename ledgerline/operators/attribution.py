@@ -83,35 +83,6 @@ def covered_periods(attributed: DataFrame, grain: str, first: int | None = None,
     return attributed.select("customer", "billing_cycle", F.explode(span).alias("period"))
 
 
-def subscribers_per_period(covered: DataFrame) -> DataFrame:
-    """Distinct covered customers per period: Monthly, Annual and over all cycles.
-
-    Two grouped aggregations instead of three distinct counts: customer flags per period first, then counts, so
-    no row is multiplied and partial aggregation applies at both steps.
-    """
-    flags = covered.groupBy("period", "customer").agg(
-        F.max(F.col("billing_cycle") == "Monthly").alias("is_monthly"),
-        F.max(F.col("billing_cycle") == "Annual").alias("is_annual"))
-    return flags.groupBy("period").agg(
-        F.count_if(F.col("is_monthly")).alias("monthly_subscribers"),
-        F.count_if(F.col("is_annual")).alias("annual_subscribers"),
-        F.count(F.lit(1)).alias("total_subscribers"))
-
-
-def revenue_per_period(attributed: DataFrame, grain: str, first: int, before: int) -> DataFrame:
-    """Collected cents per period of the charge, for Monthly and Annual plans, once per subscription-plan pair.
-
-    Columns: ``period, monthly_cents, annual_cents``; periods in ``[first, before)``.
-    """
-    period = F.col("month_idx") if grain == MONTH else F.floor(F.col("month_idx") / 12).cast("int")
-    weighted = F.col("cents") * F.col("n")
-    rows = attributed.select(period.alias("period"), "billing_cycle", weighted.alias("cents")).where(
-        (F.col("period") >= first) & (F.col("period") < before))
-    return rows.groupBy("period").agg(
-        F.sum(F.when(F.col("billing_cycle") == "Monthly", F.col("cents"))).alias("monthly_cents"),
-        F.sum(F.when(F.col("billing_cycle") == "Annual", F.col("cents"))).alias("annual_cents"))
-
-
 def period_activity(attributed: DataFrame, grain: str, first: int, last: int,
                     inclusive_end: bool = True) -> DataFrame:
     """Subscribers and collected cents per period in ``[first, last]``, in one pass over the attributed charges.

@@ -209,12 +209,6 @@ def subscription_mrr_unified_job(spark: SparkSession, source_dir: str, as_of=Non
     return sort_bounded(write_table(df, "subscription_mrr_unified"), "period_type", "period_start")
 
 
-def unified_numeric(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """The unified report in numeric form, as the revenue analyses read it."""
-    return subscription_mrr_unified(*_revenue_sources(spark, source_dir), report_date(spark, as_of),
-                                    formatted=False)
-
-
 def charge_coverage_months_job(spark: SparkSession, source_dir: str) -> DataFrame:
     from ..operators.attribution import charge_coverage_months
     return charge_coverage_months(*_revenue_sources(spark, source_dir))

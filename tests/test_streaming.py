@@ -52,21 +52,21 @@ def test_credit_balance_over_batches_and_restart(spark, odd):
 def test_alerts_over_batches_with_late_rows(spark, odd):
     w = _locations()
     _split_into_files(spark, odd, "credit_histories", w["inbox"])
-    df = ledger.stream_low_balance_alerts(spark, w["inbox"], w["checkpoint"], w["state"], w["result"])
+    df = ledger.stream_low_balance_alerts(spark, w["inbox"], w["checkpoint"], w["state"], w["result"], files_per_batch=1)
     assert_matches_sql(df, odd, reference_sql("stream_low_balance_alerts"))
 
 
 def test_daily_revenue_over_batches(spark, odd):
     w = _locations()
     _split_into_files(spark, odd, "charges_view", w["inbox"])
-    df = revenue.stream_daily_revenue(spark, w["inbox"], w["checkpoint"], w["state"], w["result"])
+    df = revenue.stream_daily_revenue(spark, w["inbox"], w["checkpoint"], w["state"], w["result"], files_per_batch=1)
     assert_matches_sql(df, odd, reference_sql("stream_daily_revenue"))
 
 
 def test_video_counts_over_batches(spark, odd):
     w = _locations()
     _split_into_files(spark, odd, "videos", w["inbox"])
-    df = videos.stream_video_counts(spark, w["inbox"], w["checkpoint"], w["result"])
+    df = videos.stream_video_counts(spark, w["inbox"], w["checkpoint"], w["result"], files_per_batch=1)
     assert_matches_sql(df, odd, reference_sql("stream_video_counts"))
     assert df.where(F.col("total") != F.col("faceless") + F.col("real_clone") + F.col("other")
                     + F.col("untyped")).count() == 0
@@ -79,10 +79,10 @@ def test_alerts_resume_after_a_stop_with_late_files(spark, odd):
     cutoff = df.selectExpr("percentile_approx(created_at, 0.75)").first()[0]
     newest, older = df.where(F.col("created_at") >= cutoff), df.where(F.col("created_at") < cutoff)
     newest.coalesce(1).write.parquet(f"{w['inbox']}/a")
-    ledger.stream_low_balance_alerts(spark, w["inbox"], w["checkpoint"], w["state"], w["result"])
+    ledger.stream_low_balance_alerts(spark, w["inbox"], w["checkpoint"], w["state"], w["result"], files_per_batch=1)
     older.coalesce(1).write.parquet(f"{w['inbox']}/b")
     newest.coalesce(1).write.parquet(f"{w['inbox']}/c")
-    again = ledger.stream_low_balance_alerts(spark, w["inbox"], w["checkpoint"], w["state"], w["result"])
+    again = ledger.stream_low_balance_alerts(spark, w["inbox"], w["checkpoint"], w["state"], w["result"], files_per_batch=1)
     assert_matches_sql(again, odd, reference_sql("stream_low_balance_alerts"))
 
 
@@ -100,7 +100,7 @@ def test_daily_revenue_survives_a_failure_mid_batch(spark, odd, monkeypatch):
 
     monkeypatch.setattr(revenue, "bucket_day_totals", fail_on_second_batch)
     with pytest.raises(Exception):
-        revenue.stream_daily_revenue(spark, w["inbox"], w["checkpoint"], w["state"], w["result"])
+        revenue.stream_daily_revenue(spark, w["inbox"], w["checkpoint"], w["state"], w["result"], files_per_batch=1)
     monkeypatch.setattr(revenue, "bucket_day_totals", real)
-    df = revenue.stream_daily_revenue(spark, w["inbox"], w["checkpoint"], w["state"], w["result"])
+    df = revenue.stream_daily_revenue(spark, w["inbox"], w["checkpoint"], w["state"], w["result"], files_per_batch=1)
     assert_matches_sql(df, odd, reference_sql("stream_daily_revenue"))
