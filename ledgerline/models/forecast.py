@@ -1,85 +1,99 @@
-"""Next-month credit spend forecasts per user and per service.
+"""Next-month credit spend forecasts per user and per service, and how far off they would have been.
 
-Each series is the monthly spend of the monthly usage report over the ``window`` complete months before the
-forecast month, months without usage counted as 0 from the series' first month on. The forecast is a least-squares
-line through the series, extended one month and floored at 0, blended with the series mean (``trend_weight``)
-so that short, noisy series do not extrapolate wildly. The fit needs only per-series sums (of x, y, xy, x²), so it
-is one aggregation whatever a series' size, and a very large account is combined map-side like any other.
+Each series is the monthly spend of the monthly usage report over the ``WINDOW_MONTHS`` complete months before the
+forecast month, months without usage counted as 0. The forecast is its exponentially weighted mean. Most users spend in
+some months only, so their mean reaches far back; a series with usage in each of the last ``STEADY_MONTHS`` months has a
+level to follow and weighs the latest months most. Weighted sums need one aggregation whatever a series' size, and a
+very large account is combined map-side like any other.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import report_date
-from ..functions.columns import month_index, python_month_index
+from ..functions.columns import add_months_py, month_index, python_month_index
 from ..functions.periods import MONTH, period_start
 from ..plans.credits import monthly_credit_usage
 from ..session import configure
 from ..sources.staging import StagedTables
 
 WINDOW_MONTHS = 12
-TREND_WEIGHT = 0.5
+STEADY_MONTHS = 6
+# Weight of a month relative to the one after it, for intermittent and for steady series.
+SLOW, FAST = 0.7, 0.3
+LEVELS = {"user": "user_id", "service": "service_type"}
 
 
 def monthly_series(usage: DataFrame, level: str) -> DataFrame:
     """Monthly spend per series key: ``series_key, idx, spent`` (``level`` is ``user`` or ``service``)."""
-    key = F.col("user_id") if level == "user" else F.coalesce(F.col("service_type"), F.lit("(none)"))
-    return usage.groupBy(key.alias("series_key"), month_index("month").alias("idx")).agg(
+    return usage.groupBy(F.col(LEVELS[level]).alias("series_key"), month_index("month").alias("idx")).agg(
         F.sum("credits_spent").alias("spent"))
 
 
-def forecast_series(series: DataFrame, target_idx: int, window: int = WINDOW_MONTHS,
-                    trend_weight: float = TREND_WEIGHT) -> DataFrame:
+def forecast_series(series: DataFrame, target_idx: int, window: int = WINDOW_MONTHS) -> DataFrame:
     """Forecast for month ``target_idx`` from the ``window`` months before it, for every series with earlier usage.
 
-    A series without usage in those months is idle: its history has 0 months and its forecast is 0.
+    Columns: ``series_key``, ``active_months`` (of the window), ``mean_spent``, ``last_spent`` (in the month before),
+    ``forecast_credits`` and ``actual_spent`` (in the target month, which the forecast does not see). A series without
+    usage in the window is idle and its forecast is 0.
     """
-    lo = target_idx - window
-    past = series.where(F.col("idx") < target_idx)
-    hist = past.where(F.col("idx") >= lo)
-    first = hist.groupBy("series_key").agg(F.min("idx").alias("first_idx"))
-    # x is months since the window start; missing months are zeros, which add nothing to the y sums.
-    sums = hist.withColumn("x", (F.col("idx") - lo).cast("double")).groupBy("series_key").agg(
-        F.sum("spent").alias("sy"), F.sum(F.col("x") * F.col("spent")).alias("sxy"))
-    joined = sums.join(first, "series_key")
-    n = (F.lit(target_idx) - F.col("first_idx")).cast("double")
-    x0 = (F.col("first_idx") - lo).cast("double")
-    # Sums of x and x^2 over the n consecutive months x0 .. x0+n-1.
-    sx = n * x0 + n * (n - 1) / 2
-    sxx = n * x0 * x0 + x0 * n * (n - 1) + (n - 1) * n * (2 * n - 1) / 6
-    denom = n * sxx - sx * sx
-    slope = F.when(denom > 0, (n * F.col("sxy") - sx * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    mean = F.col("sy") / n
-    intercept = mean - slope * sx / n
-    trend = F.greatest(intercept + slope * F.lit(float(window)), F.lit(0.0))
-    forecast = trend_weight * trend + (1 - trend_weight) * F.greatest(mean, F.lit(0.0))
-    active = joined.select("series_key", n.cast("long").alias("history_months"), mean.alias("mean_spent"),
-                           slope.alias("monthly_trend"), forecast.alias("forecast_credits"))
-    last = past.groupBy("series_key").agg(F.max(F.struct("idx", "spent")).alias("last"))
-    zero = F.lit(0.0)
-    return last.join(active, "series_key", "left").select(
-        "series_key", F.coalesce("history_months", F.lit(0)).cast("long").alias("history_months"),
-        F.coalesce("mean_spent", zero).alias("mean_spent"), F.coalesce("monthly_trend", zero).alias("monthly_trend"),
-        F.col("last.spent").alias("last_spent"), F.coalesce("forecast_credits", zero).alias("forecast_credits"))
+    age = F.lit(target_idx - 1) - F.col("idx")
+    inside = age.between(0, window - 1)
+    total = lambda amount, when: F.coalesce(F.sum(F.when(when, amount)), F.lit(0.0))
+
+    def weighted_mean(decay: float) -> Column:
+        weights = sum(decay ** i for i in range(window))
+        return total(F.col("spent") * F.pow(F.lit(decay), age), inside) / F.lit(weights)
+
+    sums = series.where(age >= -1).groupBy("series_key").agg(
+        F.max(age).alias("oldest"), F.count_if(inside & (F.col("spent") > 0)).alias("active_months"),
+        F.count_if((age.between(0, STEADY_MONTHS - 1)) & (F.col("spent") > 0)).alias("recent_months"),
+        (total(F.col("spent"), inside) / window).alias("mean_spent"), total(F.col("spent"), age == 0).alias("last_spent"),
+        total(F.col("spent"), age == -1).alias("actual_spent"), weighted_mean(SLOW).alias("slow"),
+        weighted_mean(FAST).alias("fast"))
+    level = F.when(F.col("recent_months") == STEADY_MONTHS, F.col("fast")).otherwise(F.col("slow"))
+    return sums.where("oldest >= 0").select(
+        "series_key", "active_months", "mean_spent", "last_spent",
+        F.greatest(level, F.lit(0.0)).alias("forecast_credits"), "actual_spent")
 
 
 def credit_spend_forecast(usage: DataFrame, as_of: dt.date, window: int = WINDOW_MONTHS) -> DataFrame:
     """Forecasts for the month holding ``as_of``, per user and per service, in one table."""
-    target = python_month_index(period_start(as_of, MONTH))
-    parts = []
-    for level in ("user", "service"):
-        parts.append(forecast_series(monthly_series(usage, level), target, window).select(
-            F.lit(level).alias("level"), "series_key", F.lit(period_start(as_of, MONTH)).alias("forecast_month"),
-            "history_months", "mean_spent", "monthly_trend", "last_spent", "forecast_credits"))
+    month = period_start(as_of, MONTH)
+    parts = [forecast_series(monthly_series(usage, level), python_month_index(month), window).select(
+        F.lit(level).alias("level"), F.coalesce("series_key", F.lit("(none)")).alias("series_key"),
+        F.lit(month).alias("forecast_month"), "active_months", "mean_spent", "last_spent", "forecast_credits")
+        for level in LEVELS]
     return parts[0].unionByName(parts[1])
 
 
-def credit_spend_forecast_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+def credit_spend_forecast_accuracy(usage: DataFrame, as_of: dt.date, window: int = WINDOW_MONTHS) -> DataFrame:
+    """The last full month forecast from the months before it, beside what was really spent.
+
+    One row per user and per service (NULL included) with usage before that month. ``baseline_spend`` is the spend of the
+    month before, which a useful forecast has to beat.
+    """
+    month = add_months_py(period_start(as_of, MONTH), -1)
+    parts = [forecast_series(monthly_series(usage, level), python_month_index(month), window).select(
+        F.lit(level).alias("series_type"), F.col("series_key").alias("series_id"), F.lit(month).alias("month"),
+        F.col("forecast_credits").alias("forecast_spend"), F.col("last_spent").alias("baseline_spend"),
+        F.col("actual_spent").alias("actual_spend")) for level in LEVELS]
+    return parts[0].unionByName(parts[1])
+
+
+def _usage(spark: SparkSession, source_dir: str) -> DataFrame:
     configure(spark)
     s = StagedTables(spark, source_dir)
-    usage = monthly_credit_usage(s.credit_histories, s.credit_events)
-    return credit_spend_forecast(usage, report_date(spark, as_of))
+    return monthly_credit_usage(s.credit_histories, s.credit_events)
+
+
+def credit_spend_forecast_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    return credit_spend_forecast(_usage(spark, source_dir), report_date(spark, as_of))
+
+
+def credit_spend_forecast_accuracy_job(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    return credit_spend_forecast_accuracy(_usage(spark, source_dir), report_date(spark, as_of))

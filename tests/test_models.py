@@ -1,7 +1,10 @@
 """Spark ML jobs: held-out churn quality, forecast accuracy against simple baselines, and cluster assignment."""
 
 import datetime as dt
+import math
 
+import numpy as np
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -46,3 +49,53 @@ def test_clusters_assign_each_user_its_nearest_centre(spark, sf001):
     assert out.count() == feats.count() == out.select("user_id").distinct().count()
     assert out.select("segment").distinct().count() == 4
     assert out.where(F.col("distance") < 0).count() == 0
+
+
+@pytest.mark.parametrize("as_of", [AS_OF, dt.date(2024, 4, 2), dt.date(2023, 7, 1)])
+def test_forecast_beats_the_last_month(spark, sf001, as_of):
+    rows = forecast.credit_spend_forecast_accuracy_job(spark, sf001, as_of).collect()
+    users, services = ([r for r in rows if r.series_type == kind] for kind in ("user", "service"))
+    off = lambda name: np.array([getattr(r, name) - r.actual_spend for r in users])
+    assert len(users) >= 200 and len({r.series_id for r in users}) == len(users)
+    assert np.abs(off("forecast_spend")).mean() < np.abs(off("baseline_spend")).mean()
+    assert (off("forecast_spend") ** 2).mean() < (off("baseline_spend") ** 2).mean()
+    assert sum(abs(r.forecast_spend - r.actual_spend) for r in services) <= 0.4 * sum(r.actual_spend for r in services)
+
+
+def test_forecast_follows_steady_series_and_averages_intermittent_ones(spark):
+    month = lambda m: dt.datetime(2024, m, 1)
+    usage = [("steady", month(m), "a", 10.0 if m < 5 else 20.0) for m in range(1, 7)]
+    usage += [("rare", month(6), None, 8.0), ("idle", dt.datetime(2022, 1, 1), "a", 5.0), ("new", month(7), "a", 5.0)]
+    df = spark.createDataFrame(usage, "user_id string, month timestamp, service_type string, credits_spent double")
+    rows = {(r.series_type, r.series_id): r for r in forecast.credit_spend_forecast_accuracy(df, dt.date(2024, 8, 3)).collect()}
+    assert set(rows) == {("user", u) for u in ("steady", "rare", "idle")} | {("service", "a"), ("service", None)}
+    assert math.isclose(rows["user", "steady"].forecast_spend, sum(s * 0.3 ** i for i, s in enumerate((20, 20, 10, 10, 10, 10)))
+                        * 0.7 / (1 - 0.3 ** 12))
+    assert math.isclose(rows["user", "rare"].forecast_spend, 8 * 0.3 / (1 - 0.7 ** 12))
+    assert tuple(rows["user", "idle"])[3:] == (0.0, 0.0, 0.0)
+    assert (rows["service", "a"].baseline_spend, rows["service", "a"].actual_spend) == (20.0, 5.0)
+
+
+def test_segments_separate_users(spark, sf001):
+    rows = behaviour.behaviour_segments_job(spark, sf001).collect()
+    points = np.log1p(np.array([tuple(r)[2:] for r in rows], float))
+    points = (points - points.mean(0)) / points.std(0)
+    segment = np.array([r.segment for r in rows])
+    means = np.stack([points[segment == s].mean(0) for s in range(5)])
+    apart = ((points[:, None] - means) ** 2).sum(2)
+    assert len(rows) >= 200 and (apart.argmin(1) == segment).mean() >= 0.95
+    assert apart[np.arange(len(rows)), segment].sum() <= 0.4 * (points ** 2).sum()
+
+
+def test_measures_count_repeated_rows_once_and_no_negative_spend(spark):
+    from .test_cases import charge, staged, ts
+    entry = lambda i, user, kind, amount, event="1": {"credit_history_id": i, "user_id": user, "creditable_type": kind, "amount": amount,
+                                                      "credit_event_id": event}
+    ledger = [entry("1", "u", "faceless", -3.0), entry("1", "u", "faceless", -3.0), entry("2", "u", None, -1.0),
+              entry("3", "u", "caption", 4.0), entry("4", "other", "caption", -4.0, "2")]
+    events = staged(spark, "credit_events", [{"credit_event_id": "1", "event_type": "usage"}, {"credit_event_id": "2", "event_type": "bonus"}])
+    charges = [charge("u", ts(2024, 5, 1), 250, "a", updated_at=ts(2024, 5, 2)), charge("u", ts(2024, 5, 1), 999, "a", updated_at=ts(2024, 5, 1))]
+    found = behaviour.behaviour_measures(staged(spark, "credit_histories", ledger), events, staged(
+        spark, "videos", [{"id": "7", "user_id": "u"}] * 2), staged(spark, "charges_view", charges))
+    assert [tuple(r) for r in found.collect()] == [("u", 3.0, 0.0, 0.0, 1.0, 1, 2.5)]
+    assert behaviour.behaviour_segments(found.limit(0)).count() == 0
