@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .byte_bpe import decode, encode
+from .collocations import collocations
 from .common import crc32_of_id, read_table, vocabulary_file
 from .decontamination import with_test_items
 from .fingerprints import as_text, fingerprint, likeness, replace_tail, with_next
 from .jaccard_join import similar_documents
 from .language_id import language, learn_languages
 from .lattice_lm import score_documents
+from .lexical_search import best_documents
 from .line_dedup import repeated_lines
 from .packing import pack_examples
 from .prefix_tokens import token_totals
@@ -99,3 +102,22 @@ def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate group and number of similar documents for every document."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     return similar_documents(docs, "doc_id")
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of two to four words that belong together most, for each language."""
+    return collocations(read_table(spark, source_dir, "documents").select("text", "lang"))
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty documents that fit each benchmark item best."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return best_documents(docs, read_table(spark, source_dir, "benchmark"), "doc_id", "item_id")
+
+
+def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to."""
+    path = vocabulary_file("byte_bpe_50k.tiktoken")
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return decode(encode(docs, path, "doc_id"), path).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
