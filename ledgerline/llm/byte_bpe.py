@@ -2,10 +2,10 @@
 
 A text is cut into words (with the space before them), numbers, signs and white space by the vocabulary's split pattern,
 and each of these is encoded on its own, so equal words have equal ids everywhere. Documents are read in blocks. A
-block lists its distinct words and, for each of its documents, which word stands at which position. The distinct words of
-all blocks are brought together by a shuffle and encoded once each; their ids are joined back to the blocks that hold
-them, and every document is put together by position. Only words and ids meet in the join, never positions, so a very
-common word is one row per block rather than one per occurrence.
+block lists its distinct words and, for each of its documents, which word stands at which position. A shuffle by the words'
+hashes brings equal words of all blocks together, where each is encoded once; their ids go back to the blocks that hold
+them, and every document is put together by position. Words of one block with the same bucket of hashes travel as one
+compressed row, and positions stay behind, so a very common word costs each block a few bytes, however often it occurs.
 
 Decoding joins ids with the bytes of their tokens. The token table has the vocabulary's size, whatever the corpus, so
 it is sent to every worker.
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 import heapq
 import math
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,7 @@ PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 BLOCK_CHARS = 12_000_000
+MAX_WORDS = 1_000_000  # encoded words kept per task; beyond them the list starts anew
 
 
 @lru_cache(maxsize=2)
@@ -80,39 +82,49 @@ def unpack_numbers(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
-def index_words(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Rows of two kinds for each block: one per distinct word with its number, and one with NULL word for the documents.
+def index_words(docs: DataFrame, key: str, text: str, buckets: int) -> DataFrame:
+    """Rows of two kinds for each block: one per bucket with the distinct words whose hashes fall into it, and one for the
+    documents, whose bucket is -1.
 
-    The latter holds the documents' keys, their numbers of words and the word numbers of all positions in turn.
+    ``sizes`` and ``data`` hold the bucket's words, or else the documents' numbers of words and the word numbers of all
+    positions in turn. ``order`` gives the words' numbers in the order in which the buckets hold them.
     """
     kind = docs.schema[key].dataType.simpleString()
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        names = ["block", "word", "number", "keys", "lengths", "positions"]
         for batch in batches:
             sizes = np.array([len(t.as_py() or "") for t in batch.column(1)], np.int64)
             for rows in np.split(np.arange(batch.num_rows), np.flatnonzero(np.diff(np.cumsum(sizes) // BLOCK_CHARS)) + 1):
                 own = batch.slice(int(rows[0]), len(rows)) if len(rows) else batch
                 numbers: dict[str, int] = {}
-                positions, lengths = [], []
+                positions, lengths = [np.zeros(0, np.uint32)], []
                 for value in own.column(1):
                     found = PIECES.findall(value.as_py() or "")
                     positions.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in found), np.uint32, len(found)))
                     lengths.append(len(found))
-                n = len(numbers)
+                words = [w.encode() for w in numbers]
+                bucket = np.fromiter((zlib.crc32(w) % buckets for w in words), np.int64, len(words))
+                order = np.argsort(bucket, kind="stable")
+                parts = [part for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(part)]
+                held = [[words[i] for i in part] for part in parts]
+                n = len(parts)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(n, block)), pa.array([w.encode() for w in numbers], pa.binary()), pa.array(np.arange(n, dtype=np.int32)),
-                    pa.nulls(n, pa.list_(own.column(0).type)), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary())], names)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([block]), pa.nulls(1, pa.binary()), pa.nulls(1, pa.int32()),
-                    pa.ListArray.from_arrays(pa.array([0, own.num_rows], pa.int32()), own.column(0)),
-                    pa.array([pack_numbers(np.array(lengths, np.uint32))]),
-                    pa.array([pack_numbers(np.concatenate(positions) if positions else np.zeros(0, np.uint32))])], names)
+                    pa.array(np.full(n + 1, block)), pa.array([*(int(bucket[part[0]]) for part in parts), -1], pa.int32()),
+                    pa.array([*(pack_numbers(np.array(list(map(len, w)))) for w in held), pack_numbers(np.array(lengths))], pa.binary()),
+                    pa.array([*(zstandard.compress(b"".join(w), 3) for w in held), pack_numbers(np.concatenate(positions))], pa.binary()),
+                    pa.array([None] * n + [pack_numbers(order)], pa.binary()),
+                    pa.array([None] * n + [own.column(0).to_pylist()], pa.list_(own.column(0).type))],
+                    ["block", "bucket", "sizes", "data", "order", "keys"])
                 block += 1
 
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
-        index, f"block long, word binary, number int, keys array<{kind}>, lengths binary, positions binary")
+        index, f"block long, bucket int, sizes binary, data binary, order binary, keys array<{kind}>")
+
+
+def edges_of(lengths: np.ndarray) -> np.ndarray:
+    """Where ranges of these lengths, laid end to end, begin and end."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -129,32 +141,44 @@ def cut(edges: np.ndarray, data: np.ndarray) -> pa.Array:
 
 def encode(docs: DataFrame, path: str, key: str, text: str = "text") -> DataFrame:
     """Token ids of every text under the rank file at ``path``: the key, ``n_tokens`` and ``ids``."""
-    index = written(index_words(docs, key, text), "block-words")
-    words = index.where("word is not null").select("block", "number", "word")
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    index = written(index_words(docs, key, text, buckets), "block-words")
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = read_ranks(path)
+        ranks, known = read_ranks(path), {}
         for batch in batches:
-            ids = [np.array(encode_word(w.as_py(), ranks), "<u4").tobytes() for w in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["word", "ids"])
-
-    encoded = words.select("word").distinct().mapInArrow(encode_words, "word binary, ids binary")
-    known = words.join(encoded, "word").select(F.col("block").alias("in_block"), "number", "ids")
-    texts = index.where("word is null").select("block", "keys", "lengths", "positions")
+            sizes, data = [], []
+            for lengths, words in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                edges, words = edges_of(unpack_numbers(lengths)).tolist(), zstandard.decompress(words)
+                ids = []
+                for start, end in zip(edges, edges[1:]):
+                    word = words[start:end]
+                    if word not in known:
+                        if len(known) >= MAX_WORDS:
+                            known.clear()
+                        known[word] = encode_word(word, ranks)
+                    ids.append(known[word])
+                sizes.append(pack_numbers(np.array(list(map(len, ids)))))
+                data.append(pack_numbers(np.array([i for own in ids for i in own])))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sizes, pa.binary()), pa.array(data, pa.binary())],
+                                             ["in_block", "bucket", "sizes", "data"])
+
+    known = (index.where("bucket >= 0").select("block", "bucket", "sizes", "data").repartition("bucket")
+             .mapInArrow(encode_words, "in_block long, bucket int, sizes binary, data binary"))
+    texts = index.where("bucket = -1").drop("bucket")
     kind = docs.schema[key].dataType.simpleString()
 
     def assemble(texts: pa.Table, known: pa.Table) -> pa.Table:
-        row = texts.slice(0, 1).combine_chunks()
-        keys = row["keys"].chunk(0).flatten()
-        lengths, positions = (unpack_numbers(row[n][0].as_py()) for n in ("lengths", "positions"))
-        known = known.combine_chunks().sort_by("number")
-        ids = [np.frombuffer(i, "<u4") for i in known["ids"].to_pylist()]
-        size = np.array([len(i) for i in ids], np.int64)
-        start, flat = np.cumsum(size) - size, np.concatenate(ids) if ids else np.zeros(0, "<u4")
-        per_word = size[positions] if len(size) else np.zeros(0, np.int64)
-        stream = flat[spans(start[positions], per_word)] if len(size) else flat
-        edges = np.concatenate([[0], np.cumsum(per_word)])[np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])]
-        return pa.table([keys, pa.array(np.diff(edges)), cut(edges * 4, stream)], names=[key, "n_tokens", "ids"])
+        row, known = texts.combine_chunks(), known.sort_by("bucket")
+        join = lambda column: np.concatenate([np.zeros(0, "<u4"), *map(unpack_numbers, column.to_pylist())])
+        lengths, positions, order = (unpack_numbers(row[n][0].as_py()) for n in ("sizes", "data", "order"))
+        by_bucket, ids = join(known["sizes"]).astype(np.int64), join(known["data"])
+        size, start = np.empty_like(by_bucket), np.empty_like(by_bucket)
+        size[order], start[order] = by_bucket, np.cumsum(by_bucket) - by_bucket
+        per_word = size[positions]
+        edges = edges_of(per_word)[edges_of(lengths)]
+        return pa.table([row["keys"].chunk(0).flatten(), pa.array(np.diff(edges)), cut(edges * 4, ids[spans(start[positions], per_word)])],
+                        names=[key, "n_tokens", "ids"])
 
     return texts.groupBy("block").cogroup(known.groupBy("in_block")).applyInArrow(
         assemble, f"`{key}` {kind}, n_tokens long, ids binary")
