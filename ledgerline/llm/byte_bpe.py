@@ -37,8 +37,9 @@ from .common import written
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-BLOCK_CHARS = 12_000_000
-MAX_WORDS = 1_000_000  # encoded words kept per task; beyond them the list starts anew
+BLOCK_CHARS = 10_000_000
+BUCKETS_PER_TASK = 4  # the words of one bucket are all that a task keeps while it encodes
+SHORT = 192  # numbers below this fit into one byte when positions are packed
 
 
 @lru_cache(maxsize=2)
@@ -82,6 +83,25 @@ def unpack_numbers(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
+def pack_positions(numbers: np.ndarray) -> bytes:
+    """Word numbers by frequency, compressed: one byte each, and the lower bits of larger numbers put aside."""
+    short = numbers < SHORT
+    bits = max(8, int(numbers.max(initial=0)).bit_length() - 6 + 1)
+    more = numbers[~short] - SHORT
+    first = numbers.astype(np.uint8)
+    first[~short] = SHORT + (more >> bits)
+    head = zstandard.compress(first.tobytes(), 3)
+    return b"".join([bytes([bits]), len(head).to_bytes(8, "little"), head, pack_numbers(more & ((1 << bits) - 1))])
+
+
+def unpack_positions(packed: bytes) -> np.ndarray:
+    size = 9 + int.from_bytes(packed[1:9], "little")
+    numbers = np.frombuffer(zstandard.decompress(packed[9:size]), np.uint8).astype(np.int64)
+    long = numbers >= SHORT
+    numbers[long] = ((numbers[long] - SHORT) << packed[0]) + unpack_numbers(packed[size:]) + SHORT
+    return numbers
+
+
 def index_words(docs: DataFrame, key: str, text: str, buckets: int) -> DataFrame:
     """Rows of two kinds for each block: one per bucket with the distinct words whose hashes fall into it, and one for the
     documents, whose bucket is -1.
@@ -103,16 +123,23 @@ def index_words(docs: DataFrame, key: str, text: str, buckets: int) -> DataFrame
                     found = PIECES.findall(value.as_py() or "")
                     positions.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in found), np.uint32, len(found)))
                     lengths.append(len(found))
-                words = [w.encode() for w in numbers]
+                positions = np.concatenate(positions)
+                common = np.argsort(-np.bincount(positions, minlength=len(numbers)), kind="stable")
+                rank = np.empty(len(common), np.int64)
+                rank[common] = np.arange(len(common))
+                names = list(numbers)
+                words = [names[i].encode() for i in common]
                 bucket = np.fromiter((zlib.crc32(w) % buckets for w in words), np.int64, len(words))
-                order = np.argsort(bucket, kind="stable")
+                # Words in alphabetical order within each bucket take less room.
+                order = np.array(sorted(range(len(words)), key=words.__getitem__), np.int64)
+                order = order[np.argsort(bucket[order], kind="stable")]
                 parts = [part for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(part)]
                 held = [[words[i] for i in part] for part in parts]
                 n = len(parts)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(n + 1, block)), pa.array([*(int(bucket[part[0]]) for part in parts), -1], pa.int32()),
                     pa.array([*(pack_numbers(np.array(list(map(len, w)))) for w in held), pack_numbers(np.array(lengths))], pa.binary()),
-                    pa.array([*(zstandard.compress(b"".join(w), 3) for w in held), pack_numbers(np.concatenate(positions))], pa.binary()),
+                    pa.array([*(zstandard.compress(b"".join(w), 3) for w in held), pack_positions(rank[positions])], pa.binary()),
                     pa.array([None] * n + [pack_numbers(order)], pa.binary()),
                     pa.array([None] * n + [own.column(0).to_pylist()], pa.list_(own.column(0).type))],
                     ["block", "bucket", "sizes", "data", "order", "keys"])
@@ -141,21 +168,21 @@ def cut(edges: np.ndarray, data: np.ndarray) -> pa.Array:
 
 def encode(docs: DataFrame, path: str, key: str, text: str = "text") -> DataFrame:
     """Token ids of every text under the rank file at ``path``: the key, ``n_tokens`` and ``ids``."""
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = BUCKETS_PER_TASK * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     index = written(index_words(docs, key, text, buckets), "block-words")
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, known = read_ranks(path), {}
+        ranks, known, current = read_ranks(path), {}, None
         for batch in batches:
             sizes, data = [], []
-            for lengths, words in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+            for bucket, lengths, words in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
+                if bucket != current:
+                    known, current = {}, bucket
                 edges, words = edges_of(unpack_numbers(lengths)).tolist(), zstandard.decompress(words)
                 ids = []
                 for start, end in zip(edges, edges[1:]):
                     word = words[start:end]
                     if word not in known:
-                        if len(known) >= MAX_WORDS:
-                            known.clear()
                         known[word] = encode_word(word, ranks)
                     ids.append(known[word])
                 sizes.append(pack_numbers(np.array(list(map(len, ids)))))
@@ -163,7 +190,7 @@ def encode(docs: DataFrame, path: str, key: str, text: str = "text") -> DataFram
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sizes, pa.binary()), pa.array(data, pa.binary())],
                                              ["in_block", "bucket", "sizes", "data"])
 
-    known = (index.where("bucket >= 0").select("block", "bucket", "sizes", "data").repartition("bucket")
+    known = (index.where("bucket >= 0").select("block", "bucket", "sizes", "data").repartition("bucket").sortWithinPartitions("bucket")
              .mapInArrow(encode_words, "in_block long, bucket int, sizes binary, data binary"))
     texts = index.where("bucket = -1").drop("bucket")
     kind = docs.schema[key].dataType.simpleString()
@@ -171,7 +198,8 @@ def encode(docs: DataFrame, path: str, key: str, text: str = "text") -> DataFram
     def assemble(texts: pa.Table, known: pa.Table) -> pa.Table:
         row, known = texts.combine_chunks(), known.sort_by("bucket")
         join = lambda column: np.concatenate([np.zeros(0, "<u4"), *map(unpack_numbers, column.to_pylist())])
-        lengths, positions, order = (unpack_numbers(row[n][0].as_py()) for n in ("sizes", "data", "order"))
+        lengths, order = (unpack_numbers(row[n][0].as_py()) for n in ("sizes", "order"))
+        positions = unpack_positions(row["data"][0].as_py())
         by_bucket, ids = join(known["sizes"]).astype(np.int64), join(known["data"])
         size, start = np.empty_like(by_bucket), np.empty_like(by_bucket)
         size[order], start[order] = by_bucket, np.cumsum(by_bucket) - by_bucket
@@ -194,12 +222,13 @@ def decode(encoded: DataFrame, path: str, ids: str = "ids", name: str = "decoded
         table = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             table[rank] = token
-        size = np.array([len(t) for t in table], np.int64)
-        start, tokens = np.cumsum(size) - size, np.frombuffer(b"".join(table), np.uint8)
+        tokens = pa.array(table, pa.binary())
         for batch in batches:
             texts = [np.frombuffer(i or b"", "<u4") for i in batch.column(columns.index(ids)).to_pylist()]
-            flat = np.concatenate(texts) if texts else np.zeros(0, "<u4")
-            edges = np.concatenate([[0], np.cumsum(size[flat])])[np.cumsum([0, *map(len, texts)])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, cut(edges, tokens[spans(start[flat], size[flat])])], [*columns, name])
+            joined = tokens.take(pa.array(np.concatenate([np.zeros(0, "<u4"), *texts])))
+            # The tokens' bytes lie end to end, so a text is all that lies between its first and last token.
+            edges = np.frombuffer(joined.buffers()[1], np.int32)[edges_of(np.array(list(map(len, texts)), np.int64))]
+            column = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(edges.tobytes()), joined.buffers()[2]])
+            yield pa.RecordBatch.from_arrays([*batch.columns, column], [*columns, name])
 
     return encoded.select(*[F.col(f"`{c}`") for c in columns]).mapInArrow(join_tokens, schema)
