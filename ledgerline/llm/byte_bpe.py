@@ -37,8 +37,9 @@ from .common import written
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-BLOCK_CHARS = 10_000_000
+BLOCK_CHARS = 14_000_000
 BUCKETS_PER_TASK = 4  # the words of one bucket are all that a task keeps while it encodes
+COMMON = 4  # words that a block holds more often are numbered by frequency
 SHORT = 192  # numbers below this fit into one byte when positions are packed
 
 
@@ -90,7 +91,7 @@ def pack_positions(numbers: np.ndarray) -> bytes:
     more = numbers[~short] - SHORT
     first = numbers.astype(np.uint8)
     first[~short] = SHORT + (more >> bits)
-    head = zstandard.compress(first.tobytes(), 3)
+    head = zstandard.compress(first.tobytes(), 6)
     return b"".join([bytes([bits]), len(head).to_bytes(8, "little"), head, pack_numbers(more & ((1 << bits) - 1))])
 
 
@@ -107,7 +108,8 @@ def index_words(docs: DataFrame, key: str, text: str, buckets: int) -> DataFrame
     documents, whose bucket is -1.
 
     ``sizes`` and ``data`` hold the bucket's words, or else the documents' numbers of words and the word numbers of all
-    positions in turn. ``order`` gives the words' numbers in the order in which the buckets hold them.
+    positions in turn. ``order`` gives the common words' numbers in the order in which the buckets hold all words, with the
+    number of common words in place of each rare one; those are numbered on from there.
     """
     kind = docs.schema[key].dataType.simpleString()
 
@@ -124,15 +126,19 @@ def index_words(docs: DataFrame, key: str, text: str, buckets: int) -> DataFrame
                     positions.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in found), np.uint32, len(found)))
                     lengths.append(len(found))
                 positions = np.concatenate(positions)
-                common = np.argsort(-np.bincount(positions, minlength=len(numbers)), kind="stable")
-                rank = np.empty(len(common), np.int64)
-                rank[common] = np.arange(len(common))
-                names = list(numbers)
-                words = [names[i].encode() for i in common]
+                words = [w.encode() for w in numbers]
                 bucket = np.fromiter((zlib.crc32(w) % buckets for w in words), np.int64, len(words))
                 # Words in alphabetical order within each bucket take less room.
                 order = np.array(sorted(range(len(words)), key=words.__getitem__), np.int64)
                 order = order[np.argsort(bucket[order], kind="stable")]
+                # Common words get the lowest numbers, so their positions take a byte; rare ones follow in bucket order.
+                times = np.bincount(positions, minlength=len(words))
+                common = np.flatnonzero(times > COMMON)
+                common = common[np.argsort(-times[common], kind="stable")]
+                rank = np.full(len(words), len(common))
+                rank[common] = np.arange(len(common))
+                places = rank[order]
+                rank[order[places == len(common)]] = np.arange(len(common), len(words))
                 parts = [part for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(part)]
                 held = [[words[i] for i in part] for part in parts]
                 n = len(parts)
@@ -140,7 +146,7 @@ def index_words(docs: DataFrame, key: str, text: str, buckets: int) -> DataFrame
                     pa.array(np.full(n + 1, block)), pa.array([*(int(bucket[part[0]]) for part in parts), -1], pa.int32()),
                     pa.array([*(pack_numbers(np.array(list(map(len, w)))) for w in held), pack_numbers(np.array(lengths))], pa.binary()),
                     pa.array([*(zstandard.compress(b"".join(w), 3) for w in held), pack_positions(rank[positions])], pa.binary()),
-                    pa.array([None] * n + [pack_numbers(order)], pa.binary()),
+                    pa.array([None] * n + [pack_numbers(places)], pa.binary()),
                     pa.array([None] * n + [own.column(0).to_pylist()], pa.list_(own.column(0).type))],
                     ["block", "bucket", "sizes", "data", "order", "keys"])
                 block += 1
@@ -200,6 +206,8 @@ def encode(docs: DataFrame, path: str, key: str, text: str = "text") -> DataFram
         join = lambda column: np.concatenate([np.zeros(0, "<u4"), *map(unpack_numbers, column.to_pylist())])
         lengths, order = (unpack_numbers(row[n][0].as_py()) for n in ("sizes", "order"))
         positions = unpack_positions(row["data"][0].as_py())
+        order, common = order.astype(np.int64), int(order.max(initial=0))
+        order[order == common] = np.arange(common, len(order))
         by_bucket, ids = join(known["sizes"]).astype(np.int64), join(known["data"])
         size, start = np.empty_like(by_bucket), np.empty_like(by_bucket)
         size[order], start[order] = by_bucket, np.cumsum(by_bucket) - by_bucket
