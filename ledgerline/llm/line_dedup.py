@@ -4,9 +4,11 @@ Two lines match if one insertion, deletion or replacement of a character turns o
 lower case). A line goes if an earlier line, by document and position, matches it; so the earliest stays.
 
 Matching lines are found by a deletion neighbourhood: every line emits the hashes of all its variants with one
-stretch deleted, lines with an equal variant are joined, and their edit distance is verified. Stretches are single
-characters in lines of up to ``VARIANTS`` characters and 1/``VARIANTS`` of the line in longer ones, so the number of
-variants is bounded.
+stretch deleted, and lines with an equal variant are joined. Stretches are single characters in lines of up to
+``VARIANTS`` characters and 1/``VARIANTS`` of the line in longer ones, so the number of variants is bounded. Lines that
+share a longer stretch's variant then emit that stretch's own variants with one character deleted. Lines equal but for one
+character at the same place are all one edit apart, so each variant only has to tell its lines which of them is the
+earliest: the work grows with the lines, never with pairs of them.
 
 Variants are many, so only lines that can have a partner emit them. One edit leaves the first or the second half
 of a line as it was, so matching lines share the hash of a half, cut alike; lines that share no half with a different
@@ -46,7 +48,7 @@ def half_hashes(line: Column) -> Column:
 
 
 def variants(line: Column) -> Column:
-    """Hashes of the line's variants with one stretch deleted.
+    """The line's variants with one stretch deleted: ``variant``, a hash, and the ``stretch`` with its full ``size``.
 
     The lines of a pair may differ in length by one, so each line is cut as if it had its own length and as if it had
     one more: both lines are then cut alike for the longer one's length.
@@ -55,28 +57,49 @@ def variants(line: Column) -> Column:
 
     def cut(total: Column) -> Column:
         step = F.ceil(total / VARIANTS).cast("int")
-        return F.transform(F.sequence(F.lit(0), F.floor((total - 1) / step).cast("int")), lambda i: F.xxhash64(
-            total, i, F.substring(line, F.lit(1), i * step),
-            F.substring(line, F.greatest(length - (total - (i + 1) * step) + 1, F.lit(1)),
-                        F.greatest(total - (i + 1) * step, F.lit(0)))))
 
-    return F.array_distinct(F.concat(cut(length), cut(length + 1)))
+        def one(i: Column) -> Column:
+            start, rest = i * step, F.greatest(total - (i + 1) * step, F.lit(0))
+            after = F.greatest(length - rest, F.lit(0))
+            return F.struct(
+                F.xxhash64(total, i, F.substring(line, F.lit(1), start), F.substring(line, after + 1, rest)).alias("variant"),
+                F.when(step > 1, F.substring(line, start + 1, after - start)).alias("stretch"),
+                F.least(step, total - start).alias("size"))
+
+        return F.transform(F.sequence(F.lit(0), F.floor((total - 1) / step).cast("int")), one)
+
+    return F.concat(cut(length), cut(length + 1))
+
+
+def finer_variants(variant: Column, stretch: Column, size: Column) -> Column:
+    """Hashes of a deleted stretch without its first, second, ... character; one that is a character short stays whole."""
+    short = F.char_length(stretch) < size
+    each = F.transform(F.sequence(F.lit(0), size - 1), lambda j: F.xxhash64(variant, j, F.when(short, stretch).otherwise(
+        F.concat(F.substring(stretch, F.lit(1), j), F.substring(stretch, j + 2, size)))))
+    return F.when(stretch.isNull(), F.array(variant)).otherwise(each)
+
+
+def of_several_lines(keys: DataFrame, name: str) -> DataFrame:
+    """The rows whose key different lines share, with the place of the earliest of these lines as ``earliest``."""
+    shared = keys.groupBy(name).agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.min("first").alias("earliest"))
+    return keys.join(shared.where("low <> high").select(name, "earliest"), name)
 
 
 def near_lines(lines: DataFrame, marks: DataFrame) -> DataFrame:
-    """Pairs of different lines one edit apart, as hashes ``hash`` and ``other`` in both orders."""
+    """For each line (``hash``) one edit apart from an earlier one: the earliest such line's place, ``near``."""
     halves = marks.select("hash", F.explode("halves").alias("half"))
     shared = (halves.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
               .where("low <> high").select("half"))
     able = written(halves.join(shared, "half", "left_semi").select("hash").distinct(), "partnered-lines")
-    texts = written(lines.join(able, "hash", "left_semi").groupBy("hash").agg(F.first("text").alias("text")),
-                    "partnered-texts")
-    keys = texts.select("hash", F.explode(variants(F.col("text"))).alias("variant"))
-    pairs = (keys.join(keys.withColumnRenamed("hash", "other"), "variant").where("hash <> other")
-             .select("hash", "other").distinct())
-    others = texts.select(F.col("hash").alias("other"), F.col("text").alias("other_text"))
-    return (pairs.join(texts, "hash").join(others, "other")
-            .where(F.levenshtein("text", "other_text", 1).between(0, 1)).select("hash", "other"))
+    texts = lines.join(able, "hash", "left_semi").groupBy("hash").agg(
+        F.first("text").alias("text"), F.min(F.struct("key", "line")).alias("first"))
+    keys = written(texts.repartition("hash").select("hash", "first", F.explode(variants(F.col("text"))).alias("cut"))
+                   .select("hash", "first", "cut.*"), "line-variants")
+    finer = written(of_several_lines(keys, "variant").drop("earliest").select(
+        "hash", "first", F.explode(finer_variants(F.col("variant"), F.col("stretch"), F.col("size"))).alias("finer")),
+        "shared-variants")
+    return (of_several_lines(finer, "finer").where(F.col("earliest") < F.col("first"))
+            .groupBy("hash").agg(F.min("earliest").alias("near")))
 
 
 def repeated_lines(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -91,10 +114,7 @@ def repeated_lines(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     marks = written(lines.select("key", "line", "hash", half_hashes(F.col("text")).alias("halves")), "lines")
     place = F.struct("key", "line")
     firsts = marks.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    near = near_lines(lines, marks)
-    nearest = (near.join(firsts.select(F.col("hash").alias("other"), "first"), "other")
-               .groupBy("hash").agg(F.min("first").alias("near")))
-    kept = (firsts.join(nearest, "hash", "left").where("copies > 1 or near < first")
+    kept = (firsts.join(near_lines(lines, marks), "hash", "left").where("copies > 1 or near < first")
             .select("hash", "first", F.least("first", "near").alias("kept")))
     return (marks.select("hash", "key", "line").join(kept, "hash").where(F.col("kept") < place)
             .select(F.col("key").alias(key), "line", F.col("kept.key").alias("kept_key"),

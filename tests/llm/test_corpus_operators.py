@@ -299,6 +299,19 @@ def test_repeated_lines_match_brute_force(spark):
         assert left.get(d, "") == rest or (d not in left and not rest.strip())
 
 
+def test_variants_grow_with_the_lines_that_differ_in_one_stretch(spark, monkeypatch):
+    sizes = {}
+    real = line_dedup.written
+    monkeypatch.setattr(line_dedup, "written", lambda df, name: sizes.setdefault(name, []).append(real(df, name)) or sizes[name][-1])
+    text = "".join(random.Random(2).choices("abcdef ", k=1000))
+    for n in (100, 200):
+        found = line_dedup.repeated_lines(table(spark, [f"{text[:500]}{i:05}{text[505:]}" for i in range(n)]), "doc_id")
+        # A counter differs in one digit from that of an earlier line unless it is the first of all.
+        assert found.count() == n - 1
+    few, many = (df.count() for df in sizes["shared-variants"])
+    assert many < 2.2 * few
+
+
 def test_licences_of_notices_and_directories(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "print(1)"), ("a/b/c/COPYING.txt", "Licensed under the Apache License, Version 2.0."),
