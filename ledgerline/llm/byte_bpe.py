@@ -31,8 +31,6 @@ from pyspark.sql import functions as F
 import regex
 import zstandard
 
-from .common import written
-
 # The split pattern of the byte-level vocabularies.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -175,13 +173,20 @@ def cut(edges: np.ndarray, data: np.ndarray) -> pa.Array:
 def encode(docs: DataFrame, path: str, key: str, text: str = "text") -> DataFrame:
     """Token ids of every text under the rank file at ``path``: the key, ``n_tokens`` and ``ids``."""
     buckets = BUCKETS_PER_TASK * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    index = written(index_words(docs, key, text, buckets), "block-words")
+    index = index_words(docs, key, text, buckets)
+    columns = index.columns
+    # Words go to their bucket's task; the documents' rows pass it on their way back to the block.
+    target = F.when(F.col("bucket") >= 0, F.col("bucket").cast("long")).otherwise(F.col("block"))
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, known, current = read_ranks(path), {}, None
         for batch in batches:
             sizes, data = [], []
             for bucket, lengths, words in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
+                if bucket < 0:
+                    sizes.append(lengths)
+                    data.append(words)
+                    continue
                 if bucket != current:
                     known, current = {}, bucket
                 edges, words = edges_of(unpack_numbers(lengths)).tolist(), zstandard.decompress(words)
@@ -193,16 +198,15 @@ def encode(docs: DataFrame, path: str, key: str, text: str = "text") -> DataFram
                     ids.append(known[word])
                 sizes.append(pack_numbers(np.array(list(map(len, ids)))))
                 data.append(pack_numbers(np.array([i for own in ids for i in own])))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sizes, pa.binary()), pa.array(data, pa.binary())],
-                                             ["in_block", "bucket", "sizes", "data"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sizes, pa.binary()), pa.array(data, pa.binary()),
+                                              *batch.columns[4:]], columns)
 
-    known = (index.where("bucket >= 0").select("block", "bucket", "sizes", "data").repartition("bucket").sortWithinPartitions("bucket")
-             .mapInArrow(encode_words, "in_block long, bucket int, sizes binary, data binary"))
-    texts = index.where("bucket = -1").drop("bucket")
+    encoded = index.repartition(target).sortWithinPartitions("bucket").mapInArrow(encode_words, index.schema)
     kind = docs.schema[key].dataType.simpleString()
 
-    def assemble(texts: pa.Table, known: pa.Table) -> pa.Table:
-        row, known = texts.combine_chunks(), known.sort_by("bucket")
+    def assemble(block: pa.Table) -> pa.Table:
+        block = block.sort_by("bucket")
+        row, known = block.slice(0, 1).combine_chunks(), block.slice(1)
         join = lambda column: np.concatenate([np.zeros(0, "<u4"), *map(unpack_numbers, column.to_pylist())])
         lengths, order = (unpack_numbers(row[n][0].as_py()) for n in ("sizes", "order"))
         positions = unpack_positions(row["data"][0].as_py())
@@ -216,7 +220,7 @@ def encode(docs: DataFrame, path: str, key: str, text: str = "text") -> DataFram
         return pa.table([row["keys"].chunk(0).flatten(), pa.array(np.diff(edges)), cut(edges * 4, ids[spans(start[positions], per_word)])],
                         names=[key, "n_tokens", "ids"])
 
-    return texts.groupBy("block").cogroup(known.groupBy("in_block")).applyInArrow(
+    return encoded.groupBy("block").applyInArrow(
         assemble, f"`{key}` {kind}, n_tokens long, ids binary")
 
 
