@@ -155,6 +155,28 @@ def test_similar_documents_match_brute_force(spark, monkeypatch):
     assert kept.count() == len({group for group, _ in found.values()}) and kept.columns == ["doc_id", "text", "score", "hash"]
 
 
+def test_members_of_a_core_are_counted_and_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 16)
+    base, texts = some_words(9, 400), []
+    for n in range(120):  # each differs from the base in one word, and a few in many
+        changed = list(base)
+        for place in ([3 * n] if n % 30 else range(n % 7, 400, 45)):
+            changed[place] = f"new{n}"
+        texts.append(" ".join(changed))
+    compared = spark.sparkContext.accumulator(0)
+    real = jaccard_join.meetings
+
+    def counted(shared, cores):
+        compared.add(real(shared, cores).count())
+        return real(shared, cores)
+
+    monkeypatch.setattr(jaccard_join, "meetings", counted)
+    found = {r.doc_id: (r.class_id, r.n_links) for r in jaccard_join.similar_documents(table(spark, texts), "doc_id").collect()}
+    assert found == brute_force_links(texts)
+    in_bands = 24 * len(texts)
+    assert compared.value < 3 * in_bands  # every two blocks of all members would take eight rows for each
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     found = dict(connected_components(edges, "a", "b").collect())
