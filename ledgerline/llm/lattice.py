@@ -129,11 +129,13 @@ class Lattice:
             result[rows] = self.walk(self.ending(self.arcs(text)[0]), edges, 1)[edges[1:] - 1]
         return result
 
-    def expected_pieces(self, words: list[str]) -> dict[str, float]:
-        """Expected number of each piece in the words."""
+    def expected_pieces(self, words: list[str], times: np.ndarray | None = None) -> dict[str, float]:
+        """Expected number of each piece in the words, each of which counts ``times`` or once."""
         counts = np.zeros(len(self.names))
         letters: dict[str, float] = {}
-        for _, text, edges in self.groups(words):
+        times = np.ones(len(words)) if times is None else times
+        for rows, text, edges in self.groups(words):
+            weight = np.repeat(times[rows], np.diff(edges))
             starting, numbers, at, more = self.arcs(text)
             before = np.concatenate([[0.0], self.walk(self.ending(starting), edges, 1)])
             after = np.concatenate([self.walk(starting, edges, -1), [0.0]])
@@ -142,12 +144,12 @@ class Lattice:
             after_word = after.copy()
             after_word[edges[1:]] = 0.0
             # An arc that ends a word has nothing after it; one inside is followed by the rest of the word.
-            share = np.exp(before[at] + starting[at, more] + after_word[at + more + 1] - totals[at])
+            share = np.exp(before[at] + starting[at, more] + after_word[at + more + 1] - totals[at]) * weight[at]
             counts += np.bincount(numbers, share, len(counts))
             odd = np.ones(len(text), bool)
             odd[at[more == 0]] = False
             odd = np.flatnonzero(odd)
-            share = np.exp(before[odd] + starting[odd, 0] + after_word[odd + 1] - totals[odd])
+            share = np.exp(before[odd] + starting[odd, 0] + after_word[odd + 1] - totals[odd]) * weight[odd]
             codes_found, which = np.unique(text[odd], return_inverse=True)
             for code, times in zip(codes_found.tolist(), np.bincount(which, share, len(codes_found)).tolist()):
                 for part in spelled(code):

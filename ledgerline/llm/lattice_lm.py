@@ -6,15 +6,15 @@ finds in log space without listing them; a document's is the product over its wo
 word's start, so words are independent and each distinct word is scored once.
 
 The pieces' probabilities start from the vocabulary's own scores and are then re-estimated from the training
-documents: expected piece counts over all segmentations of all their distinct words. A word seen in training is one more
-arc of its own lattice, from its start to its end, weighted by its count less a discount; what the discounts free
-weights the segmentations into pieces. So frequent words keep their frequency and new ones are spelled. In the same way a
-line seen in training is one more arc from its first word to its last, weighted by how often lines repeat; a document
-that was itself learned from does not count as having seen its own line.
+documents: expected piece counts over all segmentations of all their words. The end of a document is one more piece.
 
-Documents are read in blocks. A block gives one row for each of its distinct words, with the distinct lines that hold it,
-so a very common word is a row per block rather than a row per document. Lines themselves are such rows too, under a
-digest. These rows meet their training count and score in a join, and go back to their block, where they are added up.
+Beside this score stands one that remembers words: there, a word seen in training is one more arc of its own lattice,
+from its start to its end, weighted by its count less a discount, and what the discounts free weights the segmentations
+into pieces. So frequent words keep their frequency and new ones are spelled.
+
+Documents are read in blocks. A block gives one row for each of its distinct words, so a very common word is a row per
+block rather than a row per document, and one row that holds its documents as word numbers. Only the words' rows meet
+the words' counts and scores in a join; these go back to their block, where they are added up by document.
 
 Rows: words are runs of anything but ASCII white space, with A-Z in lower case. A NULL or empty text is just an end.
 Characters outside the vocabulary are spelled in bytes, so every text has a probability above zero.
@@ -22,15 +22,14 @@ Characters outside the vocabulary are spelled in bytes, so every text has a prob
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from hashlib import blake2b
+from itertools import count
 from math import exp, log, log10
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +39,7 @@ from .common import written
 from .lattice import START, Lattice
 
 ROUNDS = 2
-BLOCK_DOCS = 10_000
+BLOCK_DOCS, BLOCK_CHARS = 10_000, 50_000_000  # a block ends with the document that reaches either
 
 
 @lru_cache(maxsize=2)
@@ -64,73 +63,60 @@ def as_words(column: pa.Array) -> list[str]:
     return [word.decode("utf-8", "surrogatepass") for word in column.to_pylist()]
 
 
-def packed_lists(edges: np.ndarray, values: np.ndarray) -> pa.Array:
-    """Lists of 32-bit numbers, cut at the edges, as binary values: they pass between Spark and Python as they are."""
-    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [
-        None, pa.py_buffer((edges * 4).astype("<i4").tobytes()), pa.py_buffer(values.astype("<i4").tobytes())])
-
-
 def postings(docs: DataFrame, key: str, text: str, learned: Column) -> DataFrame:
-    """One row for each distinct word and line of each block of documents, and one with NULL word for the block itself.
+    """One row for each distinct word of each block of documents, and one with NULL word for the block itself.
 
-    ``lines`` and ``times`` say which of the block's distinct lines hold the word, and how often. In the block's own row
-    they hold the line numbers of all its documents in turn, and how many each has. A line's ``word`` is a line feed, which
-    no word holds, and its digest.
+    ``trained`` counts the word in the block's training documents; in the block's own row it counts these documents.
+    That row's ``documents`` holds their keys and word numbers as a compressed Arrow stream.
     """
-    kind = docs.schema[key].dataType.simpleString()
-    columns = [F.col(key).alias("key"), F.col(text).alias("text"), learned.alias("learned")]
-
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
+        block, keys, flags, words, chars = TaskContext.get().partitionId() << 32, [], [], [], 0
+        numbers: dict[bytes, int] = defaultdict(count().__next__)
         for batch in batches:
-            for first in range(0, batch.num_rows, BLOCK_DOCS):
-                rows = batch.slice(first, BLOCK_DOCS)
-                numbers: dict[bytes, int] = {}
-                lines: dict[bytes, int] = {}
-                flat, lengths, doc_lines, doc_lengths = [], [], [], []
-                for value in rows.column(1):
-                    before = len(doc_lines)
-                    for line in (value.as_py() or "").encode("utf-8", "surrogatepass").lower().split(b"\n"):
-                        if words := line.split():  # at ASCII white space
-                            name = b"\n" + blake2b(b" ".join(words), digest_size=16).digest()
-                            if name not in lines:
-                                lines[name] = len(lines)
-                                lengths.append(len(words))
-                                flat += [numbers.setdefault(w, len(numbers)) for w in words]
-                            doc_lines.append(lines[name])
-                    doc_lengths.append(len(doc_lines) - before)
-                learned_docs = np.array(rows.column(2).to_pylist(), bool)
-                doc_lines, doc_lengths = np.array(doc_lines, np.int64), np.array(doc_lengths, np.int64)
-                line_trained = np.bincount(doc_lines, np.repeat(learned_docs, doc_lengths), len(lines))
-                line = np.repeat(np.arange(len(lines)), np.array(lengths, np.int64))
-                pairs, times = np.unique(np.array(flat, np.int64) * len(lines) + line, return_counts=True)
-                word, line = np.divmod(pairs, max(1, len(lines)))
-                trained = np.bincount(word, times * line_trained[line], len(numbers))
-                edges = np.searchsorted(word, np.arange(len(numbers) + 1))
-                each = np.arange(len(lines) + 1)
-                names = ["block", "word", "trained", "lines", "times", "keys", "learned"]
-                for found, counts, cuts, values in (
-                        (numbers, trained, edges, (line, times)),
-                        (lines, line_trained, each, (each[:-1], np.ones(len(lines))))):
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(np.full(len(found), block)), pa.array(list(found), pa.binary()),
-                        pa.array(counts.astype(np.int64)), *[packed_lists(cuts, v) for v in values],
-                        pa.nulls(len(found), pa.list_(rows.column(0).type)),
-                        pa.nulls(len(found), pa.list_(pa.bool_()))], names)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([block]), pa.nulls(1, pa.binary()), pa.array([int(learned_docs.sum())]),
-                    *[packed_lists(np.array([0, len(v)]), v) for v in (doc_lines, doc_lengths)],
-                    pa.ListArray.from_arrays(pa.array([0, rows.num_rows], pa.int32()), rows.column(0)),
-                    pa.array([learned_docs.tolist()], pa.list_(pa.bool_()))], names)
-                block += 1
-
-    return docs.select(*columns).mapInArrow(
-        index, "block long, word binary, trained long, lines binary, times binary, "
-               f"keys array<{kind}>, learned array<boolean>")
-
-
-def learn_pieces(counts: DataFrame, path: str, rounds: int = ROUNDS) -> dict[str, float]:
-    """Piece scores re-estimated from the distinct training words; the vocabulary bounds the result's size."""
+            for at in range(batch.num_rows):
+                value = batch.column(1)[at].as_py() or ""
+                own = value.encode("utf-8", "surrogatepass").lower().split()  # at ASCII white space
+                words.append(np.fromiter(map(numbers.__getitem__, own), np.uint32, len(own)))
+                keys.append(batch.column(0).slice(at, 1))
+                flags.append(bool(batch.column(2)[at].as_py()))
+                chars += len(value)
+                if len(keys) >= BLOCK_DOCS or chars >= BLOCK_CHARS:
+                    yield from block_rows(block, keys, flags, words, numbers)
+                    block, keys, flags, words, chars = block + 1, [], [], [], 0
+                    numbers = defaultdict(count().__next__)
+        if keys:
+            yield from block_rows(block, keys, flags, words, numbers)
+
+    return docs.select(F.col(key).alias("key"), F.col(text).alias("text"), learned.alias("learned")).mapInArrow(
+        index, "block long, number int, word binary, trained long, documents binary")
+
+
+def block_rows(block: int, keys: list[pa.Array], learned: list[bool], words: list[np.ndarray],
+               numbers: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    names = ["block", "number", "word", "trained", "documents"]
+    lengths, flat = [len(own) for own in words], np.concatenate(words)
+    trained = np.bincount(flat, np.repeat(learned, lengths), len(numbers)).astype(np.int64)
+    edges = np.cumsum([0, *lengths])
+    documents = pa.RecordBatch.from_arrays([
+        pa.concat_arrays(keys), pa.array(learned, pa.bool_()),
+        pa.LargeListArray.from_arrays(pa.array(edges, pa.int64()), pa.array(flat))],
+        ["key", "learned", "words"])
+    packed = pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, documents.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(documents)
+    yield pa.RecordBatch.from_arrays([
+        pa.array([block]), pa.array([-1], pa.int32()), pa.nulls(1, pa.binary()), pa.array([sum(learned)], pa.int64()),
+        pa.array([packed.getvalue().to_pybytes()], pa.binary())], names)
+    yield pa.RecordBatch.from_arrays([
+        pa.array(np.full(len(numbers), block)), pa.array(np.arange(len(numbers), dtype=np.int32)),
+        pa.array(list(numbers), pa.binary()), pa.array(trained), pa.array([b""] * len(numbers), pa.binary())], names)
+
+
+def learn_pieces(counts: DataFrame, path: str, ends: int, rounds: int = ROUNDS) -> tuple[dict[str, float], float]:
+    """Scores of the pieces and of a document's end, re-estimated from training words; the vocabulary bounds their size.
+
+    ``counts`` has each distinct ``word`` and how often it was ``trained``.
+    """
     scores = vocabulary(path)
     for _ in range(rounds):
         shared = counts.sparkSession.sparkContext.broadcast(scores)
@@ -138,124 +124,96 @@ def learn_pieces(counts: DataFrame, path: str, rounds: int = ROUNDS) -> dict[str
         def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             lattice, found = Lattice(shared.value), Counter()
             for batch in batches:
-                found.update(lattice.expected_pieces(as_words(batch.column(0))))
+                found.update(lattice.expected_pieces(as_words(batch.column(0)), np.asarray(batch.column(1), np.float64)))
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()),
                                               pa.array(list(found.values()), pa.float64())], ["piece", "expected"])
 
-        expected = dict(counts.select("word").mapInArrow(expect, "piece string, expected double")
+        expected = dict(counts.select("word", "trained").mapInArrow(expect, "piece string, expected double")
                         .groupBy("piece").agg(F.sum("expected")).collect())
-        total = sum(expected.values()) + 0.1 * len(scores)
+        total = sum(expected.values()) + 0.1 * len(scores) + ends + 0.1
         scores = {p: log((expected.get(p, 0.0) + 0.1) / total) for p in scores}
-    return scores
+    return scores, log((ends + 0.1) / total)
 
 
 def score_documents(docs: DataFrame, path: str, key: str, learned: Column, text: str = "text") -> DataFrame:
     """Log10 probability of every document, with a plain word-count baseline beside it.
 
     Rows for which ``learned`` is true are learned from. Columns: the key, ``learned``, ``n_tokens`` (words and the
-    end), ``n_known`` (seen in training), ``train_tokens``, ``base_score`` and ``score``.
+    end), ``n_known`` (seen in training), ``train_tokens``, ``base_score``, ``score`` (over all segmentations into
+    vocabulary pieces) and ``remembered_score`` (words seen in training are arcs of their own).
     """
     spark = docs.sparkSession
     index = written(postings(docs, key, text, learned), "postings")
-    found = index.where("word is not null")
+    found, heads = index.where("word is not null"), index.where("word is null")
     counts = written(found.groupBy("word").agg(F.sum("trained").alias("trained")), "words")
-    is_line = F.substring("word", 1, 1) == F.lit(b"\n")
-    known = counts.where(~is_line & (F.col("trained") > 0))
-    line_total, line_distinct = counts.where(is_line).agg(F.sum("trained"), F.count_if(F.col("trained") > 0)).first()
-    ends = index.where("word is null").agg(F.sum("trained")).first()[0] or 0
+    known = counts.where("trained > 0")
+    ends = heads.agg(F.sum("trained")).first()[0] or 0
     distinct, total, once, twice = known.agg(
         F.count("*"), F.sum("trained"), F.count_if(F.col("trained") == 1), F.count_if(F.col("trained") == 2)).first()
     # Absolute discounting, by how many words were seen once and twice.
     discount = (once + 0.5) / (once + 2 * twice + 1)
-    spelling = log((discount * distinct + 1) / ((total or 0) + 1))
     words_seen = (total or 0) + 1
+    spelling = log((discount * distinct + 1) / words_seen)
     # The end of a document is one more word, seen once in every training document.
     distinct, total = distinct + (ends > 0), (total or 0) + ends
-    scores = learn_pieces(known, path)
-    stop = log10((ends + 1) / (total + distinct + 1))
-    end = log10((ends + 1) / (total + 2))
-    # At each step a whole line comes back as often as lines did in training; else a word follows.
-    line_total = line_total or 0
-    again = (line_total - line_distinct + 1) / (total + line_total + 2)
-    go_on = log10(1 - 10 ** end) + log10(1 - again)
-    line_weight = log10(again / max(1, line_total))
+    base_total = total + distinct + 1
+    word_end = log((ends + 1) / (total + 2))
+    go_on = log(1 - exp(word_end))
+    scores, end = learn_pieces(known, path, ends)
     shared = spark.sparkContext.broadcast(scores)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(shared.value)
         for batch in batches:
-            seen = np.asarray(batch.column(1), np.float64)
-            pieces = spelling + lattice.log_probabilities(as_words(batch.column(0)))
-            whole = np.log(np.maximum(seen - discount, 1e-300) / words_seen)
-            values = go_on + np.where(seen > 0, np.logaddexp(pieces, whole), pieces) / log(10)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.float64())],
-                                             ["word", "trained", "score"])
-
-    scored = counts.where(~is_line).select("word", "trained").mapInArrow(
-        score, "word binary, trained long, score double").select(
-        "word", (F.col("trained") > 0).alias("known"),
-        F.log10((F.col("trained") + 1) / F.lit(float(total + distinct + 1))).alias("base"), "score")
-    # A line has no share in the word sums; its training count takes the place of a score.
-    lines = counts.where(is_line).select("word", F.lit(None).cast("boolean").alias("known"),
-                                         F.lit(None).cast("double").alias("base"),
-                                         F.col("trained").cast("double").alias("score"))
-    valued = found.select("block", "word", "lines", "times").join(scored.unionByName(lines), "word").select(
-        "block", "lines", "times", "known", "base", "score",
-        # Empty, not NULL: long runs of NULL lists take time that grows with their square on the way to Python.
-        F.array().cast(index.schema["keys"].dataType).alias("keys"), F.array().cast("array<boolean>").alias("learned"))
-    heads = index.where("word is null").select(
-        "block", "lines", "times", F.lit(None).cast("boolean").alias("known"), F.lit(None).cast("double").alias("base"),
-        F.lit(None).cast("double").alias("score"), "keys", "learned")
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(lattice.log_probabilities(as_words(batch.column(0))), pa.float64())],
+                ["word", "trained", "score"])
+
+    scored = counts.mapInArrow(score, "word binary, trained long, score double")
+    valued = found.select("block", "number", "word").join(scored, "word").select(
+        "block", "number", "trained", "score", F.lit(b"").alias("documents"))
     kind = docs.schema[key].dataType.simpleString()
-    names = [key, "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    names = [key, "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score", "remembered_score"]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}  # by line: words, known words, base score, score, times seen in training
-        heads: dict[int, tuple] = {}
-        for batch in batches:
-            blocks = np.asarray(batch.column(0))
-            order = np.argsort(blocks, kind="stable")
-            ordered = batch.take(pa.array(order))
-            for rows in split_at(ordered, np.flatnonzero(np.diff(blocks[order])) + 1):
-                block = rows.column(0)[0].as_py()
-                has_keys = pa.compute.greater(pa.compute.list_value_length(rows.column(6)), 0)
-                for row in rows.filter(has_keys).to_pylist():
-                    heads[block] = row["keys"], row["learned"], *(
-                        np.frombuffer(row[name], "<i4") for name in ("lines", "times"))
-                rows = rows.filter(pa.compute.invert(has_keys))
-                if not rows.num_rows:
-                    continue
-                line, times = (np.frombuffer(b"".join(rows.column(i).to_pylist()), "<i4") for i in (1, 2))
-                length = np.asarray(pa.compute.binary_length(rows.column(1))) // 4
-                is_word = np.asarray(rows.column(3).is_valid()).astype(float)
-                known, base, score = (np.nan_to_num(np.asarray(rows.column(i).cast(pa.float64()), np.float64))
-                                      for i in (3, 4, 5))
-                size = int(line.max()) + 1
-                own = sums.get(block, np.zeros((5, 0)))
-                if own.shape[1] < size:
-                    own = np.pad(own, ((0, 0), (0, size - own.shape[1])))
-                for i, weight in enumerate((is_word, known, base, score * is_word, score * (1 - is_word))):
-                    own[i, :size] += np.bincount(line, times * np.repeat(weight, length), size)
-                sums[block] = own
-        for block, (keys, learned_docs, line, lengths) in heads.items():
-            doc = np.repeat(np.arange(len(keys)), lengths)
-            n, n_known, base, by_words, seen = sums.get(block, np.zeros((5, 0)))[:, line]
-            seen = seen - np.array(learned_docs, bool)[doc]
-            whole = np.where(seen > 0, line_weight + np.log10(np.maximum(seen, 1)), -np.inf)
-            score = np.logaddexp(by_words * log(10), whole * log(10)) / log(10)
-            n, n_known, base, score = (np.bincount(doc, values, len(keys)) for values in (n, n_known, base, score))
+        for rows in each_block(batches):
+            numbers, trained, pieces = (np.concatenate([np.asarray(r.column(i)) for r in rows]) for i in (1, 2, 3))
+            order = np.argsort(numbers)[1:]  # the block's own row comes first
+            trained, pieces = trained[order].astype(np.float64), pieces[order]
+            packed = next(value for r in rows for value in r.column(4).to_pylist() if value)
+            documents = pa.ipc.open_stream(packed).read_next_batch()
+            words = documents.column(2)
+            doc = np.repeat(np.arange(len(words)), np.diff(np.asarray(words.offsets)))
+            word = np.asarray(words.values)
+            whole = np.log(np.maximum(trained - discount, 1e-300) / words_seen)
+            remembered = go_on + np.where(trained > 0, np.logaddexp(spelling + pieces, whole), spelling + pieces)
+            add = lambda values: np.bincount(doc, values[word], len(words))
             yield pa.RecordBatch.from_arrays([
-                pa.array(keys, batch.schema.field("keys").type.value_type), pa.array(learned_docs, pa.bool_()),
-                pa.array(n.astype(np.int64) + 1), pa.array(n_known.astype(np.int64) + (ends > 0)),
-                pa.array(np.full(len(keys), total, np.int64)), pa.array(base + stop), pa.array(score + end)], names)
-
-    return valued.unionByName(heads).repartition("block").mapInArrow(
-        add_up, f"`{key}` {kind}, learned boolean, n_tokens long, n_known long, train_tokens long, "
-                "base_score double, score double")
-
-
-def split_at(batch: pa.RecordBatch, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    edges = [0, *cuts.tolist(), batch.num_rows]
-    for start, stop in zip(edges, edges[1:]):
-        if stop > start:
-            yield batch.slice(start, stop - start)
+                documents.column(0), documents.column(1), pa.array(np.bincount(doc, minlength=len(words)) + 1),
+                pa.array(add((trained > 0).astype(float)).astype(np.int64) + (ends > 0)),
+                pa.array(np.full(len(words), total, np.int64)),
+                pa.array(add(np.log10((trained + 1) / base_total)) + log10((ends + 1) / base_total)),
+                pa.array((add(pieces) + end) / log(10)), pa.array((add(remembered) + word_end) / log(10))], names)
+
+    return (valued.unionByName(heads.select("block", "number", "trained", F.lit(0.0).alias("score"), "documents"))
+            .repartition("block").sortWithinPartitions("block").mapInArrow(
+                add_up, f"`{key}` {kind}, learned boolean, n_tokens long, n_known long, train_tokens long, "
+                        "base_score double, score double, remembered_score double"))
+
+
+def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """The rows of one ``block`` after another; the rows must come sorted by it."""
+    rows, current = [], None
+    for batch in batches:
+        blocks = np.asarray(batch.column(0))
+        edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+        for start, stop in zip(edges, edges[1:]):
+            if stop == start:
+                continue
+            if rows and blocks[start] != current:
+                yield rows
+                rows = []
+            current = blocks[start]
+            rows.append(batch.slice(start, stop - start))
+    if rows:
+        yield rows

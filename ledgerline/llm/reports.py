@@ -95,7 +95,7 @@ def document_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.pmod(crc32_of_id(F.col("doc_id")), F.lit(7)) == 2
     scored = score_documents(docs, vocabulary_file("piece_bpe_32k.model"), "doc_id", ~held_out)
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
-                         "base_score", "score")
+                         "base_score", "score", "remembered_score")
 
 
 def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -198,15 +198,29 @@ def test_lattice_sums_all_segmentations():
     assert math.isclose(counts["▁ab"], weight[0] / sum(weight)) and math.isclose(counts["ab"], weight[2] / sum(weight))
 
 
-def test_lines_seen_in_training_are_likelier_than_their_words(spark):
-    line = "one two three four five six seven eight"
-    texts = [f"{line}\nother {i}" for i in range(6)] + [line, " ".join(reversed(line.split())), f"{line}\n{line}"]
-    docs = table(spark, texts).repartition(3)
-    rows = lattice_lm.score_documents(docs, vocabulary("piece_bpe_32k.model"), "doc_id", F.col("doc_id") < 6).collect()
-    score = {row.doc_id: row.score for row in rows}
-    base = {row.doc_id: row.base_score for row in rows}
-    assert score[6] > score[7] + 3 and score[6] > base[6] and math.isclose(base[6], base[7])
-    assert score[8] < score[6]
+def test_a_document_s_score_sums_all_its_segmentations(spark, monkeypatch):
+    share = {"▁": 0.2, "▁a": 0.1, "a": 0.15, "b": 0.1, "ab": 0.05, "▁ab": 0.1} | {f"<0x{i:02X}>": 0.0005 for i in range(256)}
+    end = 0.02
+    monkeypatch.setattr(lattice_lm, "learn_pieces", lambda *_: ({p: math.log(s) for p, s in share.items()}, math.log(end)))
+    monkeypatch.setattr(lattice_lm, "BLOCK_DOCS", 2)
+
+    def ways(marked):
+        return 1.0 if not marked else sum(s * ways(marked[len(p):]) for p, s in share.items() if marked.startswith(p))
+
+    texts = ["ab a", "AB\n\tabab  b", "", "bab " * 50]
+    rows = lattice_lm.score_documents(table(spark, texts), vocabulary("piece_bpe_32k.model"), "doc_id", F.lit(True)).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        expected = sum(math.log10(ways("▁" + w)) for w in texts[row.doc_id].lower().split()) + math.log10(end)
+        assert math.isclose(row.score, expected, rel_tol=1e-9)
+
+
+def test_pieces_are_learned_from_every_occurrence(spark):
+    counts = spark.createDataFrame([(b"ab", 300), (b"cd", 1)], "word binary, trained long")
+    scores, end = lattice_lm.learn_pieces(counts, vocabulary("piece_bpe_32k.model"), 50)
+    assert math.isclose(sum(map(math.exp, scores.values())) + math.exp(end), 1)
+    words = lattice.Lattice(scores).log_probabilities(["ab", "cd"])
+    assert words[0] > words[1] + 3
 
 
 def test_document_scores_and_their_baseline(spark):
@@ -223,7 +237,7 @@ def test_document_scores_and_their_baseline(spark):
         assert (row.n_tokens, row.train_tokens) == (len(words) + 1, total)
         assert row.n_known == sum(w in counts for w in words) + 1
         assert math.isclose(row.base_score, sum(base(counts[w]) for w in words) + base(4), rel_tol=1e-9)
-        assert -math.inf < row.score < 0
+        assert -math.inf < row.score < 0 and -math.inf < row.remembered_score < 0
     assert len(rows) == len(texts)
 
 
