@@ -221,13 +221,12 @@ def followers(shared: DataFrame) -> DataFrame:
                 F.xxhash64("leader", "part").alias("meeting"), F.col("leader").alias("rep"), F.lit(True).alias("leads"))))
 
 
-def meetings(shared: DataFrame, cores: DataFrame) -> DataFrame:
+def meetings(placed: DataFrame) -> DataFrame:
     """Where classes that share a band meet: ``meeting``, ``rep``, ``band``, ``block``, ``other`` and ``core``.
 
     Blocks of a band's largest core do not meet each other, so a band that is nearly all one core costs a row for each
     member, and a band of one core costs none.
     """
-    placed = shared.join(cores.select("rep", "core"), "rep", "left").withColumn("core", F.coalesce("core", "rep"))
     largest = (placed.groupBy("band", "value", "core").count().groupBy("band", "value")
                .agg(F.max(F.struct("count", "core")).alias("largest")))
     inside, small = F.col("core") == F.col("largest.core"), F.col("size") <= BLOCK
@@ -301,7 +300,9 @@ def similar_documents(docs: DataFrame, key: str, text: str = "text") -> DataFram
         stay = np.unique(np.concatenate(candidates(members)))
         return list(zip(*(members[n][stay].tolist() for n in ticket.names)))
 
-    met = meetings(shared, cores).join(reps.select("rep", "signature"), "rep")
+    placed = written(shared.join(cores.select("rep", "core"), "rep", "left")
+                     .withColumn("core", F.coalesce("core", "rep")), "placed")
+    met = meetings(placed).join(reps.select("rep", "signature"), "rep")
     tickets = written(at_meetings(met, survivors, ticket), "candidates")
 
     def linked(members: dict) -> list[tuple]:
@@ -314,13 +315,13 @@ def similar_documents(docs: DataFrame, key: str, text: str = "text") -> DataFram
         with_shingles(tickets, source).join(reps.select("rep", "signature", "copies"), "rep"), linked,
         pa.schema([("rep", pa.int64()), ("core", pa.int64()), ("root", pa.int64()), ("links", pa.int64())])), "links")
     groups = connected_components(found.where("core <> root").select("core", "root"), "core", "root")
-    counts = found.select("rep", "links").unionByName(cores.select("rep", "links")).groupBy("rep").agg(
-        F.sum("links").alias("links"))
-    classes = (reps.select("same", "rep", "copies").join(counts, "rep", "left").join(cores.select("rep", "core"), "rep", "left")
-               .withColumn("core", F.coalesce("core", "rep"))
+    totals = (reps.select("rep", "same", (F.col("copies") - 1).alias("links"))
+              .unionByName(found.select("rep", "links"), allowMissingColumns=True)
+              .unionByName(cores.select("rep", "core", "links"), allowMissingColumns=True)
+              .groupBy("rep").agg(F.max("same").alias("same"), F.max("core").alias("core"), F.sum("links").alias("n_links")))
+    classes = (totals.withColumn("core", F.coalesce("core", "rep"))
                .join(groups.withColumnsRenamed({"node": "core", "component": "group"}), "core", "left")
-               .select("same", F.coalesce("group", "core").alias("group"),
-                       (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+               .select("same", F.coalesce("group", "core").alias("group"), "n_links"))
     return sketches.select("key", "same").join(classes, "same", "left").select(
         F.col("key").alias(key), F.coalesce("group", "key").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"))

@@ -166,9 +166,9 @@ def test_members_of_a_core_are_counted_and_not_compared(spark, monkeypatch):
     compared = spark.sparkContext.accumulator(0)
     real = jaccard_join.meetings
 
-    def counted(shared, cores):
-        compared.add(real(shared, cores).count())
-        return real(shared, cores)
+    def counted(placed):
+        compared.add(real(placed).count())
+        return real(placed)
 
     monkeypatch.setattr(jaccard_join, "meetings", counted)
     found = {r.doc_id: (r.class_id, r.n_links) for r in jaccard_join.similar_documents(table(spark, texts), "doc_id").collect()}
